@@ -1,0 +1,29 @@
+"""Broadcasting a join side only behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on rows of a dimension side that is shipped whole to every
+# task. Rows on these sides are narrow (ids, coordinates, grid cells).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when a batch DataFrame holds at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark a static join side for broadcast when its row count is bounded.
+
+    Beyond the bound the side is returned unhinted and the join shuffles
+    both sides on the key, with adaptive execution splitting skewed
+    partitions.
+    """
+    if df.isStreaming or max_rows <= 0:
+        return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
