@@ -104,3 +104,18 @@ FEEDBACK_REJECT_SCHEMA = T.StructType(
 )
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
+OFFER_SCHEMA = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("distance", T.IntegerType()),
+        T.StructField("adv_campaign_id", T.LongType()),
+        T.StructField("adv_campaign_name", T.StringType()),
+        T.StructField("adv_campaign_description", T.StringType()),
+        T.StructField("adv_campaign_start_time", T.TimestampType()),
+        T.StructField("adv_campaign_end_time", T.TimestampType()),
+        T.StructField("adv_campaign_point_lat", T.DoubleType()),
+        T.StructField("adv_campaign_point_lon", T.DoubleType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)

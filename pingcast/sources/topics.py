@@ -100,4 +100,13 @@ def stream_envelope_files(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_as_glob(path))
+
+
+def _as_glob(path: str) -> str:
+    # A one-element glob matches a single Parquet file as well as a folder
+    # of files; the file stream source accepts a bare path only for folders.
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{name}}}"
