@@ -33,7 +33,12 @@ def with_payload(messages: DataFrame, schema: StructType, strict_object: bool =
     parsed = parse_json(text, schema)
     if strict_object:
         parsed = F.when(is_json_object(text), parsed)
-    return messages.withColumn(PAYLOAD, parsed)
+    # The payload is produced by a one-element explode rather than a plain
+    # projection: filters on payload fields cannot be pushed below a
+    # generator, so each message is parsed once instead of once per field
+    # that a later filter tests.
+    others = [F.col(c) for c in messages.columns]
+    return messages.select(*others, F.explode(F.array(parsed)).alias(PAYLOAD))
 
 
 def parse_messages(

@@ -15,12 +15,28 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of the folder, read as a batch."""
+    """A table of the folder, read as a batch.
+
+    Message tables are spread over the cluster's cores when the files give
+    fewer scan splits than cores, since decoding JSON is the costly step.
+    """
     if name in MESSAGE_TABLES:
-        return read_envelope_files(spark, table_path(tables_dir, name))
+        return spread(read_envelope_files(spark, table_path(tables_dir, name)))
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer splits than the default parallelism.
+
+    Large inputs already arrive in many splits and pass through untouched;
+    only a scan that would leave cores idle pays for the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A message table of the folder, read as a stream of envelope rows."""
     return stream_envelope_files(spark, table_path(tables_dir, name), max_files_per_trigger)
