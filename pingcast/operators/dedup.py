@@ -22,6 +22,7 @@ def first_per_key(
     keys: Sequence[str],
     order_by: Sequence[Column] = (),
     expire: bool = False,
+    settle: bool = False,
 ) -> DataFrame:
     """One row per key.
 
@@ -30,10 +31,12 @@ def first_per_key(
     that combines map-side, so a hot key never reaches one task whole.
     Stream input keeps the first row to arrive: with ``expire`` the key's
     state is dropped once the watermark passes it, otherwise it lives for
-    the life of the query.
+    the life of the query. With ``settle`` a stream keeps the batch survivor
+    instead: the key is aggregated until the watermark passes it (the keys
+    must include the watermarked event time) and emitted once, settled.
     """
     keys = list(keys)
-    if df.isStreaming:
+    if df.isStreaming and not settle:
         if expire:
             return df.dropDuplicatesWithinWatermark(keys)
         return df.dropDuplicates(keys)

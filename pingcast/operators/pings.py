@@ -57,13 +57,15 @@ def valid_pings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return pings.where(is_valid_ping())
 
 
-def dedup_pings(messages: DataFrame, delay: str | None = "10 minutes") -> DataFrame:
+def dedup_pings(messages: DataFrame, delay: str | None = "10 minutes", settle: bool = False) -> DataFrame:
     """One ping per client and whole second.
 
     Batch: the survivor has the smallest raw timestamp, then the smallest
     lat, then lon. Stream: the watermark on event time is declared first,
     so dedup state older than ``delay`` is evicted, and the first ping to
-    arrive survives.
+    arrive survives and is emitted at once. With ``settle`` a stream keeps
+    the batch survivor instead, emitting each second once the watermark has
+    passed it.
     """
     pings = valid_pings(messages)
     pings = with_lateness(pings, "timestamp", delay)
@@ -71,6 +73,7 @@ def dedup_pings(messages: DataFrame, delay: str | None = "10 minutes") -> DataFr
         pings,
         ["client_id", "timestamp"],
         order_by=[F.col("epoch"), F.col("lat"), F.col("lon")],
+        settle=settle,
     )
     return deduped.select(*POSITION_COLUMNS)
 
