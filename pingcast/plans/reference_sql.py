@@ -317,6 +317,26 @@ KEYED_LINE_REJECTS_SQL = f"""WITH k AS (SELECT line, q.key, q.value FROM keyed_l
 SELECT line, CASE WHEN key IS NULL OR key = '' THEN 'no_key' ELSE 'malformed' END AS reason FROM k
 WHERE key IS NULL OR key = '' OR NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"""
 
+KEYED_LINE_NOTIFICATIONS_SQL = f"""
+WITH lines AS (
+  SELECT CASE WHEN strpos(line, ':') > 0 THEN substring(line, strpos(line, ':') + 1) ELSE line END AS v FROM keyed_lines
+),
+objects AS (SELECT CASE WHEN json_valid(v) THEN (CASE WHEN json_type(v) = 'OBJECT' THEN v END) END AS j FROM lines),
+campaigns AS (
+  SELECT {", ".join(f"{_text('j', f)} AS {f}" for f in CAMPAIGN_TEXT)},
+         {", ".join(f"{_integer('j', f, 'BIGINT')} AS {f}" for f in CAMPAIGN_TIMES)}
+  FROM objects
+),
+active AS (
+  SELECT * FROM campaigns WHERE adv_campaign_datetime_start < {AS_OF} AND adv_campaign_datetime_end > {AS_OF}
+),
+deliveries AS (
+  SELECT {", ".join("a." + f for f in CAMPAIGN_TEXT + CAMPAIGN_TIMES)}, s.client_id,
+         CAST({AS_OF} AS BIGINT) AS trigger_datetime_created
+  FROM active a JOIN subscribers s ON s.restaurant_id = a.restaurant_id
+)
+SELECT *, CAST(NULL AS VARCHAR) AS feedback FROM deliveries WHERE {COMPLETE}"""
+
 DUPLICATE_DELIVERIES_SQL = """
 SELECT adv_campaign_id, client_id, count(*) AS copies, list_sort(list(id)) AS ids
 FROM subscriber_feedback GROUP BY adv_campaign_id, client_id HAVING count(*) >= 2"""
@@ -373,6 +393,7 @@ def reference_sql() -> dict[str, str]:
         "feedback_new_rows": NEW_FEEDBACK_ROWS_SQL,
         "keyed_lines_publish": KEYED_LINES_SQL,
         "keyed_line_rejects": KEYED_LINE_REJECTS_SQL,
+        "keyed_lines_notifications": KEYED_LINE_NOTIFICATIONS_SQL,
         "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
         "feedback_summary": FEEDBACK_SUMMARY_SQL,
         "subscriber_current": CURRENT_SUBSCRIPTIONS_SQL,
