@@ -62,11 +62,14 @@ def stream_topic(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A topic as an unbounded stream of envelope rows.
 
     ``starting_offsets`` applies to the first run only; later runs resume
-    from the offsets in the query's checkpoint.
+    from the offsets in the query's checkpoint. ``min_partitions`` splits
+    the offset ranges of busy topic partitions over more tasks, without a
+    shuffle, so JSON decoding uses the whole cluster.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -77,6 +80,8 @@ def stream_topic(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
