@@ -3,6 +3,9 @@ serialised messages that parse back to their rows, and write guarantees."""
 
 import json
 import math
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -11,8 +14,11 @@ from pingcast.plans.inputs import table
 from pingcast.sources.tables import write_by_date
 
 
-def test_approx_campaign_reach_within_bounds(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_campaign_reach_within_bounds(spark, data_dir, scale):
+    d = f"{data_dir}/{scale}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {scale} tables")
     exact = {r[0]: r[1] for r in batch.proximity_join(spark, d).groupBy("adv_campaign_id").agg(F.countDistinct("client_id")).collect()}
     approx = {r[0]: r[1] for r in batch.approx_campaign_reach(spark, d).collect()}
     assert set(approx) == set(exact)
@@ -20,8 +26,11 @@ def test_approx_campaign_reach_within_bounds(spark, data_dir):
     assert max(errors) <= 0.10 and sum(errors) / len(errors) <= 0.03
 
 
-def test_approx_hourly_active_clients_within_bounds(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_hourly_active_clients_within_bounds(spark, data_dir, scale):
+    d = f"{data_dir}/{scale}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {scale} tables")
     from pingcast.operators.pings import valid_pings
 
     pings = valid_pings(table(spark, d, "ping_messages"))
@@ -40,8 +49,11 @@ def _rank_ok(values, got, q):
     return any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_approx_distance_quantiles_within_rank_error(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distance_quantiles_within_rank_error(spark, data_dir, scale):
+    d = f"{data_dir}/{scale}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {scale} tables")
     pairs = batch.proximity_join(spark, d).groupBy("adv_campaign_id").agg(F.collect_list("distance").alias("ds")).collect()
     by_id = {r[0]: r[1] for r in pairs}
     result = batch.approx_distance_quantiles(spark, d).collect()
@@ -51,8 +63,11 @@ def test_approx_distance_quantiles_within_rank_error(spark, data_dir):
         assert _rank_ok(by_id[r.adv_campaign_id], r.p50, 0.5) and _rank_ok(by_id[r.adv_campaign_id], r.p90, 0.9)
 
 
-def test_ingest_delay_quantiles_within_rank_error(spark, data_dir):
-    d = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_delay_quantiles_within_rank_error(spark, data_dir, scale):
+    d = f"{data_dir}/{scale}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {scale} tables")
     from pingcast.functions.time import epoch_seconds
     from pingcast.operators.pings import parse_pings
 
