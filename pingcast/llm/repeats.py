@@ -77,9 +77,9 @@ def repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     """Where windows of ``width`` words start whose words also start earlier.
 
     Earlier means in a document with a smaller ``doc_id`` or before in the
-    same one. Returns ``doc_id, places``: for each document with such windows,
-    a list of binary values, each holding 32-bit word positions. Rows without
-    an id are left out, both as originals and as copies.
+    same one. Returns ``doc_id, places``: one row for each document with such
+    windows, with their first words' positions as 32-bit integers. Rows
+    without an id are left out, both as originals and as copies.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     known = docs.select("doc_id", "text")
@@ -91,8 +91,8 @@ def repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
 
     groups = shuffle_width(docs.sparkSession)
     nodes = suspects.mapInArrow(_nodes(width, groups), "part int, nodes binary, ids binary, places binary")
-    found = nodes.groupBy("part").applyInArrow(_later_leaves, "doc_id long, places binary")
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    later = nodes.groupBy("part").applyInArrow(_later_leaves(groups), "part int, nodes binary, ids binary, places binary")
+    return later.groupBy("part").applyInArrow(_by_document, "doc_id long, places binary")
 
 
 def _runs(width: int):
@@ -139,8 +139,8 @@ def _nodes(width: int, groups: int):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)[windows.row[below]]
                 node, ids, place, later = _leaves(node, ids, place)
                 yield from _dealt(node[~later], ids[~later], place[~later], (node[~later] >> np.uint64(20)) % np.uint64(groups))
-                # Repeats within the batch are settled, so they go wherever there is room.
-                yield from _dealt(None, ids[later], place[later], ids[later].view(np.uint64) * _FACTOR % np.uint64(groups))
+                # Repeats within the batch are settled and go where their document is put together.
+                yield from _dealt(None, ids[later], place[later], _home(ids[later], groups))
 
     return run
 
@@ -161,24 +161,40 @@ def _dealt(node, ids: np.ndarray, place: np.ndarray, part: np.ndarray) -> Iterat
     pieces = [np.split(values[order], starts[1:]) if len(starts) else [] for values in (ids, place)]
     nodes = [None] * len(parts) if node is None else np.split(node[order], starts[1:]) if len(starts) else []
     raw = [[v if v is None else v.tobytes() for v in values] for values in (nodes, *pieces)]
-    arrays = [pa.array(parts.astype(np.int32)), *(pa.array(values, pa.binary()) for values in raw)]
+    arrays = [pa.array(parts.astype(np.int32), pa.int32()), *(pa.array(values, pa.binary()) for values in raw)]
     yield pa.RecordBatch.from_arrays(arrays, ["part", "nodes", "ids", "places"])
 
 
-def _later_leaves(group: pa.Table) -> pa.Table:
-    """All leaves of each deep node but the earliest, with those settled before."""
-    rows = group.to_pydict()
-    fresh = [n is not None for n in rows["nodes"]]
-    join = lambda values, kind, wanted: np.frombuffer(b"".join(v for v, f in zip(values, fresh) if f == wanted), kind)
-    node = join(rows["nodes"], np.uint64, True)
-    ids, place = join(rows["ids"], np.int64, True), join(rows["places"], np.int32, True)
-    node, ids, place, later = _leaves(node, ids, place)
-    ids = np.concatenate([ids[later], join(rows["ids"], np.int64, False)])
-    place = np.concatenate([place[later], join(rows["places"], np.int32, False)])
+def _home(ids: np.ndarray, groups: int) -> np.ndarray:
+    """The group in which a document's places come together."""
+    return _stirred(ids.view(np.uint64)) % np.uint64(groups)
+
+
+def _joined(group: pa.Table, column: str, kind: type, fresh: bool | None = None) -> np.ndarray:
+    """The numbers in a binary column; with ``fresh``, those of rows with or without nodes."""
+    if fresh is not None:
+        group = group.filter(group["nodes"].is_valid() if fresh else group["nodes"].is_null())
+    return np.frombuffer(b"".join(group[column].to_pylist()), kind)
+
+
+def _later_leaves(groups: int):
+    """All leaves of each deep node but the earliest, with those settled before, dealt by document."""
+
+    def find(group: pa.Table) -> pa.Table:
+        leaves = [_joined(group, name, kind, True) for name, kind in (("nodes", np.uint64), ("ids", np.int64), ("places", np.int32))]
+        _, ids, place, later = _leaves(*leaves)
+        ids = np.concatenate([ids[later], _joined(group, "ids", np.int64, False)])
+        place = np.concatenate([place[later], _joined(group, "places", np.int32, False)])
+        return pa.Table.from_batches(_dealt(None, ids, place, _home(ids, groups)))
+
+    return find
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    ids, place = _joined(group, "ids", np.int64), _joined(group, "places", np.int32)
     order = np.lexsort((place, ids))
-    ids, place = ids[order], place[order]
-    found, starts = np.unique(ids, return_index=True)
-    places = [p.tobytes() for p in np.split(place, starts[1:])] if len(starts) else []
+    found, starts = np.unique(ids[order], return_index=True)
+    places = [p.tobytes() for p in np.split(place[order], starts[1:])] if len(starts) else []
     return pa.table({"doc_id": pa.array(found, pa.int64()), "places": pa.array(places, pa.binary())})
 
 
@@ -211,7 +227,7 @@ def _without(docs: DataFrame, repeated: DataFrame, width: int, keep_spacing: boo
         if not places:
             return text if keep_spacing else b" ".join(words).decode("utf-8"), len(words), 0
         edges = np.zeros(len(words) + width + 1, np.int64)
-        start = np.frombuffer(b"".join(places), np.int32)
+        start = np.frombuffer(places, np.int32)
         start = np.unique(start[start < len(words)])
         edges[start] += 1
         edges[start + width] -= 1
