@@ -4,18 +4,24 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 
-def parse_json(col: Column, schema: StructType) -> Column:
-    """Parse JSON text against a fixed schema, permissively.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Malformed, empty, null or non-object text gives nulls; a field of the
-    wrong JSON type is null while the others survive; names are
-    case-sensitive and extra fields are ignored. Bad input never raises,
-    so one broken message cannot stop a stream.
+
+def parse_json(col: Column, schema: DataType) -> Column:
+    """Parse text that is one JSON object against a fixed schema.
+
+    Broken, empty, null or non-object text gives null, and so does an object
+    with anything but white space around it. A field of the wrong JSON type is
+    null while the others survive; names are case-sensitive and extra
+    fields are ignored. Bad input never raises, so one broken message cannot
+    stop a stream.
     """
-    return F.from_json(col, schema)
+    # Inside brackets, text after the object breaks the array or adds an element.
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), ArrayType(schema), _STRICT)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def is_json_object(col: Column) -> Column:
@@ -23,8 +29,7 @@ def is_json_object(col: Column) -> Column:
 
     White space around the object is allowed. Null text gives false.
     """
-    closes = F.regexp_like(col, F.lit(r"(?s)^.*\}\s*$"))
-    return F.coalesce(F.json_object_keys(col).isNotNull() & closes, F.lit(False))
+    return parse_json(col, MapType(StringType(), StringType())).isNotNull()
 
 
 def to_json_text(cols: Iterable[str], time_zone: str = "UTC") -> Column:

@@ -56,3 +56,13 @@ def now_epoch(as_of=None) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Fractional epoch seconds of a timestamp column."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def utc_hour(timestamp: Column) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3600) * 3600)
+
+
+def utc_date(timestamp: Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

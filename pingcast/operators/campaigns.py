@@ -8,13 +8,12 @@ from pingcast.functions.text import utf8_text
 from pingcast.functions.time import now_epoch
 from pingcast.operators.dedup import last_per_key
 from pingcast.operators.messages import PAYLOAD, parse_messages, split_line, with_payload
-from pingcast.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from pingcast.schemas import CAMPAIGN_FIELDS, CAMPAIGN_SCHEMA, FEEDBACK_COLUMNS, FEEDBACK_REQUIRED
 
 
-def campaign_payloads(messages: DataFrame, strict_object: bool = False) -> DataFrame:
+def campaign_payloads(messages: DataFrame) -> DataFrame:
     """The eight typed payload fields of each campaign message, repeats kept."""
-    return parse_messages(messages, CAMPAIGN_SCHEMA, strict_object=strict_object)
+    return parse_messages(messages, CAMPAIGN_SCHEMA)
 
 
 def active_at(
@@ -32,40 +31,24 @@ def active_at(
     return df.where((F.col(start) < t) & (F.col(end) > t))
 
 
-def match_subscribers(
-    campaigns: DataFrame,
-    subscribers: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def match_subscribers(campaigns: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Pair each campaign with the subscribers of its own restaurant.
 
     Exact equality on ``restaurant_id``; null matches nothing. Output: the
-    campaign columns, then the subscriber's ``client_id``. A static
-    campaign side of bounded size is broadcast, so the subscriber table,
-    skewed towards popular restaurants, is never shuffled.
+    campaign columns, then the subscriber's ``client_id``. Spark picks
+    the join by the sides' sizes in bytes.
     """
     subs = subscribers.select("restaurant_id", "client_id")
-    if not campaigns.isStreaming:
-        campaigns = broadcast_if_small(campaigns, max_broadcast_rows)
-    else:
-        subs = broadcast_if_small(subs, max_broadcast_rows)
     return campaigns.join(subs, "restaurant_id", "inner").select(*campaigns.columns, "client_id")
 
 
-def match_everyone(
-    campaigns: DataFrame,
-    subscribers: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def match_everyone(campaigns: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Pair each campaign with every subscriber row, whatever its restaurant.
 
     The result is by definition the product of both sides, so its size is
-    campaigns x subscribers. A bounded campaign side is broadcast and the
-    subscriber table streams past it without a shuffle.
+    campaigns x subscribers.
     """
     subs = subscribers.select("client_id")
-    if not campaigns.isStreaming and has_at_most(campaigns, max_broadcast_rows):
-        campaigns = F.broadcast(campaigns)
     return campaigns.crossJoin(subs).select(*campaigns.columns, "client_id")
 
 
@@ -162,9 +145,14 @@ def campaign_quarantine(messages: DataFrame) -> DataFrame:
     return parsed.where(incomplete).select("partition", "offset", reason.alias("reason"), text.alias("value"))
 
 
+#: Which version of a campaign is the newest; null ranks lowest.
+NEWEST_CAMPAIGN = ("datetime_created", "timestamp", "partition", "offset")
+
+
 def campaign_latest(messages: DataFrame) -> DataFrame:
     """The current version of each campaign, keyed by ``adv_campaign_id``.
 
+    Columns: the payload fields and those of ``NEWEST_CAMPAIGN``.
     The greatest ``datetime_created`` wins (null ranks lowest), then the
     greatest producer timestamp, partition and offset, so an older version
     never replaces a newer one whatever the arrival order.
@@ -173,12 +161,7 @@ def campaign_latest(messages: DataFrame) -> DataFrame:
     rows = parsed.select(
         *[F.col(f"{PAYLOAD}.{c}").alias(c) for c in CAMPAIGN_FIELDS], "timestamp", "partition", "offset"
     ).where(F.col("adv_campaign_id").isNotNull())
-    latest = last_per_key(
-        rows,
-        ["adv_campaign_id"],
-        order_by=[F.col("datetime_created"), F.col("timestamp"), F.col("partition"), F.col("offset")],
-    )
-    return latest.select(*CAMPAIGN_FIELDS)
+    return last_per_key(rows, ["adv_campaign_id"], NEWEST_CAMPAIGN)
 
 
 def keyed_line_rejects(lines: DataFrame, column: str = "line", delimiter: str = ":") -> DataFrame:

@@ -50,14 +50,15 @@ def first_per_key(
     )
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per key: the greatest in ``order_by`` (batch input only).
+def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the greatest in ``order_by``, columns or SQL expressions (batch input only).
 
     Null fields of the ordering struct rank below any value.
     """
     keys = list(keys)
+    order = [F.expr(c) if isinstance(c, str) else c for c in order_by]
     others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order_by)).alias("_best")
+    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(
         *df.columns
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pingcast.functions.json import is_json_object, parse_json
+from pingcast.functions.json import parse_json
 from pingcast.functions.text import utf8_text
 from pingcast.schemas import ENVELOPE_COLUMNS
 
@@ -20,19 +20,15 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_payload(messages: DataFrame, schema: StructType, strict_object: bool = False) -> DataFrame:
+def with_payload(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add a struct column ``payload``: the value parsed against ``schema``.
 
-    The value may be binary or text. With ``strict_object`` anything but one
-    complete JSON object parses to nulls, including an object followed by
-    other text.
+    The value may be binary or text.
     """
     text = F.col("value")
     if dict(messages.dtypes)["value"] == "binary":
         text = utf8_text(text)
     parsed = parse_json(text, schema)
-    if strict_object:
-        parsed = F.when(is_json_object(text), parsed)
     # The payload is produced by a one-element explode rather than a plain
     # projection: filters on payload fields cannot be pushed below a
     # generator, so each message is parsed once instead of once per field
@@ -45,7 +41,6 @@ def parse_messages(
     messages: DataFrame,
     schema: StructType,
     keep_envelope: bool = False,
-    strict_object: bool = False,
 ) -> DataFrame:
     """Flatten parsed payloads to top-level columns.
 
@@ -60,9 +55,9 @@ def parse_messages(
         if clash:
             raise ValueError(f"payload fields clash with envelope columns: {', '.join(clash)}")
         decoded = decode_envelope(messages)
-        parsed = with_payload(decoded, schema, strict_object)
+        parsed = with_payload(decoded, schema)
         return parsed.select(*[F.col(f"{PAYLOAD}.{f}").alias(f) for f in fields], *ENVELOPE_COLUMNS)
-    parsed = with_payload(messages.select("value"), schema, strict_object)
+    parsed = with_payload(messages.select("value"), schema)
     return parsed.select(*[F.col(f"{PAYLOAD}.{f}").alias(f) for f in fields])
 
 

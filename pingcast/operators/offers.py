@@ -7,7 +7,6 @@ from pingcast.functions.geo import id_prefix
 from pingcast.functions.time import now
 from pingcast.operators.dedup import first_per_key
 from pingcast.operators.proximity import proximity_join
-from pingcast.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from pingcast.schemas import OFFER_COLUMNS
 
 PAIR_COLUMNS = ("client_id", "timestamp", "lat", "lon", "adv_campaign_id", "distance")
@@ -29,7 +28,6 @@ def campaign_pairs(
     campaigns: DataFrame,
     radius_m: float = 1000,
     with_validity: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every ping and campaign within ``radius_m``, with the whole-metre distance.
 
@@ -43,7 +41,6 @@ def campaign_pairs(
         pings.select("client_id", "timestamp", "lat", "lon"),
         sites,
         radius_m=radius_m,
-        max_broadcast_rows=max_broadcast_rows,
     )
     if with_validity:
         inside = (F.col("timestamp") > F.col("_start")) & (F.col("timestamp") < F.col("_end"))
@@ -70,7 +67,6 @@ def to_offers(
     prefix_len: int = 6,
     as_of=None,
     expire: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One offer per client-id prefix and campaign, with the offer columns.
 
@@ -93,7 +89,7 @@ def to_offers(
         order_by=[F.col("timestamp"), F.col("distance")],
         expire=expire,
     )
-    details = broadcast_if_small(campaign_details(campaigns), max_broadcast_rows)
+    details = campaign_details(campaigns)
     offers = firsts.join(details, "adv_campaign_id", "inner").withColumn("created_at", now(as_of))
     return offers.select(*OFFER_COLUMNS)
 

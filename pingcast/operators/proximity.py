@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingcast.functions.geo import EARTH_RADIUS_M, haversine_m, valid_point, whole_metres
-from pingcast.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 
 CELL_COLUMNS = ("_cell_x", "_cell_y", "_cell_z")
 
@@ -63,22 +62,19 @@ def proximity_join(
     point_lon: str = "lon",
     site_lat: str = "point_lat",
     site_lon: str = "point_lon",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (point, site) pair whose whole-metre distance is at most ``radius_m``.
 
     Output: all point columns, all site columns, then ``distance`` (int,
     metres, fraction dropped). Points or sites with a null, non-finite or
     out-of-range position never match. Column names of the two sides must
-    differ. The site side is broadcast when its row count is within
-    ``max_broadcast_rows``; otherwise both sides shuffle on the cube.
+    differ. Spark broadcasts a site side that is small in
+    bytes; otherwise both sides shuffle on the cube.
     Points may be a stream; sites must be a static table.
     """
     pts = point_cells(points.where(valid_point(F.col(point_lat), F.col(point_lon))), point_lat, point_lon, radius_m)
     good_sites = sites.where(valid_point(F.col(site_lat), F.col(site_lon)))
     cells = site_cells(good_sites, site_lat, site_lon, radius_m)
-    if not sites.isStreaming and has_at_most(good_sites, max_broadcast_rows):
-        cells = F.broadcast(cells)
     joined = pts.join(cells, list(CELL_COLUMNS), "inner")
     distance = whole_metres(haversine_m(F.col(point_lat), F.col(point_lon), F.col(site_lat), F.col(site_lon)))
     out_cols = points.columns + sites.columns

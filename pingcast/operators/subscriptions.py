@@ -48,13 +48,17 @@ def _versions(messages: DataFrame) -> DataFrame:
     )
 
 
+#: Which version of a plan is the newest.
+NEWEST_PLAN = ("timestamp", "partition", "offset")
+
+
 def subscription_latest(messages: DataFrame) -> DataFrame:
-    """The latest version of each plan: greatest producer timestamp, then partition, offset."""
-    rows = _versions(messages).select(*PLAN_FIELDS, "timestamp", "partition", "offset")
-    latest = last_per_key(
-        rows, ["subscription_id"], order_by=[F.col("timestamp"), F.col("partition"), F.col("offset")]
-    )
-    return latest.select(*PLAN_FIELDS)
+    """The latest version of each plan: greatest producer timestamp, then partition, offset.
+
+    Columns: the plan fields and those of ``NEWEST_PLAN``.
+    """
+    rows = _versions(messages).select(*PLAN_FIELDS, *NEWEST_PLAN)
+    return last_per_key(rows, ["subscription_id"], NEWEST_PLAN)
 
 
 def subscription_history(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ its result as a lazy DataFrame."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingcast.functions.time import utc_date
 from pingcast.operators import campaigns as camp
 from pingcast.operators import feedback as fb
 from pingcast.operators import messages as msg
@@ -13,12 +14,28 @@ from pingcast.operators import reports as rep
 from pingcast.operators import subscribers as subs
 from pingcast.operators import subscriptions as plans
 from pingcast.plans.inputs import DEFAULT_AS_OF, table
+from pingcast.schemas import CAMPAIGN_FIELDS, FEEDBACK_COLUMNS, FEEDBACK_SCHEMA, PLAN_FIELDS
 from pingcast.session import new_run_dir
-from pingcast.sources.tables import SnapshotTable, write_by_date
+from pingcast.sources.tables import SnapshotTable, batch_rows, read_batches, write_batch, write_by_date
+from pingcast.sources.topics import publish_files, read_envelope_files
 
 RADIUS_M = 1000
 
 
+def _written(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a table of their own and return what it holds."""
+    path = new_run_dir(spark, job)
+    write_batch(rows, path, 0)
+    return read_batches(spark, path, rows.schema)
+
+
+def _published(spark: SparkSession, topic: str, rows: DataFrame) -> DataFrame:
+    """Publish keyed messages to a topic kept in files and return what it holds, as text."""
+    path = new_run_dir(spark, topic)
+    publish_files(rows, path, topic)
+    return msg.decode_envelope(read_envelope_files(spark, path)).select("key", "value")
+
+
 # Pings ---------------------------------------------------------------------
 
 
@@ -34,7 +51,7 @@ def dedup_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ping_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ping messages that are not valid pings, with the reason."""
-    return png.ping_quarantine(table(spark, tables_dir, "ping_messages"))
+    return _written(spark, "ping_quarantine", png.ping_quarantine(table(spark, tables_dir, "ping_messages")))
 
 
 def ping_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +87,7 @@ def top_pinging_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def positions_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated pings landed as Parquet partitioned by event date, read back."""
     path = new_run_dir(spark, "positions_archive")
-    rows = dedup_pings(spark, tables_dir).withColumn("event_date", F.to_date("timestamp"))
+    rows = dedup_pings(spark, tables_dir).withColumn("event_date", utc_date(F.col("timestamp")))
     write_by_date(rows, path, "event_date", cluster_by=("client_id", "timestamp"))
     return spark.read.parquet(path).select("client_id", "timestamp", "lat", "lon", "event_date")
 
@@ -101,7 +118,7 @@ def geo_offers_in_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo offers as JSON messages keyed by client-id prefix."""
-    return camp.to_messages(geo_offers(spark, tables_dir), key="client_id", exclude=())
+    return _published(spark, "offers", camp.to_messages(geo_offers(spark, tables_dir), key="client_id", exclude=()))
 
 
 def nearest_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +171,7 @@ def subscription_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan messages without a usable id or price, with the reason."""
-    return plans.plan_quarantine(table(spark, tables_dir, "plan_messages"))
+    return _written(spark, "plan_quarantine", plans.plan_quarantine(table(spark, tables_dir, "plan_messages")))
 
 
 def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,18 +179,19 @@ def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.subscription_history(table(spark, tables_dir, "plan_messages"))
 
 
-def _upserted(spark: SparkSession, job: str, rows: DataFrame, merge) -> DataFrame:
-    snapshots = SnapshotTable(new_run_dir(spark, job))
-    current = snapshots.read(spark)
-    merged = rows if current is None else merge(current.unionByName(rows))
-    snapshots.commit(merged, (snapshots.current_version(spark) or 0) + 1)
-    return snapshots.read(spark)
+def _upserted(spark: SparkSession, job: str, messages: DataFrame, latest, key: str, order_by) -> DataFrame:
+    """Upsert a topic's messages into a fresh table, one half of its partitions after the other."""
+    versions = SnapshotTable(new_run_dir(spark, job))
+    for half in (0, 1):
+        versions.upsert(latest(messages.where(F.col("partition") % 2 == half)), [key], order_by)
+    return versions.read(spark)
 
 
 def subscription_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of each plan, upserted into a plans table keyed by plan id."""
     messages = table(spark, tables_dir, "plan_messages")
-    return _upserted(spark, "subscription_latest", plans.subscription_latest(messages), lambda df: df)
+    current = _upserted(spark, "subscription_latest", messages, plans.subscription_latest, "subscription_id", plans.NEWEST_PLAN)
+    return current.select(*PLAN_FIELDS)
 
 
 # Restaurant campaigns and delivery ------------------------------------------------------
@@ -191,13 +209,14 @@ def active_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign messages with a missing or unreadable field, with the reason."""
-    return camp.campaign_quarantine(table(spark, tables_dir, "campaign_messages"))
+    return _written(spark, "campaign_quarantine", camp.campaign_quarantine(table(spark, tables_dir, "campaign_messages")))
 
 
 def campaign_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current version of each campaign, upserted into a table keyed by campaign id."""
     messages = table(spark, tables_dir, "campaign_messages")
-    return _upserted(spark, "campaign_latest", camp.campaign_latest(messages), lambda df: df)
+    current = _upserted(spark, "campaign_latest", messages, camp.campaign_latest, "adv_campaign_id", camp.NEWEST_CAMPAIGN)
+    return current.select(*CAMPAIGN_FIELDS)
 
 
 def subscriber_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +242,12 @@ def campaign_notifications_all_subscribers(spark: SparkSession, tables_dir: str)
 
 def notification_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered notifications as JSON messages keyed by restaurant."""
-    return camp.to_messages(campaign_notifications_batch(spark, tables_dir), key="restaurant_id")
+    return _published(spark, "notifications", camp.to_messages(campaign_notifications_batch(spark, tables_dir), key="restaurant_id"))
 
 
 def feedback_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery rows that would break a NOT NULL column, with the reason."""
-    return _deliveries(spark, tables_dir)[1]
+    return _written(spark, "feedback_rejects", _deliveries(spark, tables_dir)[1])
 
 
 def notification_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,17 +255,33 @@ def notification_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fb.notification_fanout(campaign_notifications_batch(spark, tables_dir))
 
 
+def append_new_feedback(spark: SparkSession, tables_dir: str, appended_path: str, run_id: int = 0) -> DataFrame:
+    """Append the notifications that neither the feedback table nor ``appended_path`` has yet.
+
+    Run ``run_id`` replaces its own rows when it is repeated, after a partial
+    write too, so no pair is added twice. Returns all appended rows.
+    """
+    existing = table(spark, tables_dir, "subscriber_feedback")
+    appended = batch_rows(spark, appended_path, FEEDBACK_SCHEMA)
+    if appended is not None:
+        keys = ["adv_campaign_id", "client_id"]
+        existing = existing.select(*keys).union(appended.where(F.col("batch_id") != run_id).select(*keys))
+    write_batch(fb.new_deliveries(campaign_notifications_batch(spark, tables_dir), existing), appended_path, run_id)
+    return read_batches(spark, appended_path, FEEDBACK_SCHEMA)
+
+
 def feedback_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Notifications not yet in the feedback table, one per campaign and client."""
-    return fb.new_deliveries(campaign_notifications_batch(spark, tables_dir), table(spark, tables_dir, "subscriber_feedback"))
+    """Notifications not yet in the feedback table, one per campaign and client, appended to it."""
+    return append_new_feedback(spark, tables_dir, new_run_dir(spark, "feedback_new_rows")).select(*FEEDBACK_COLUMNS)
 
 
 def feedback_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feedback table with the new deliveries merged in, swapped in atomically."""
     existing = table(spark, tables_dir, "subscriber_feedback")
-    merged = fb.merge_feedback(existing, feedback_new_rows(spark, tables_dir))
+    new = fb.new_deliveries(campaign_notifications_batch(spark, tables_dir), existing)
+    merged = fb.merge_feedback(existing, new)
     snapshots = SnapshotTable(new_run_dir(spark, "feedback_merged"))
-    snapshots.commit(merged, 1)
+    snapshots.commit(merged)
     return snapshots.read(spark)
 
 
@@ -275,7 +310,7 @@ def restaurant_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_lines_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key:payload`` lines as keyed messages, split at the first colon."""
-    return msg.keyed_lines(table(spark, tables_dir, "keyed_lines"))
+    return _published(spark, "campaigns", msg.keyed_lines(table(spark, tables_dir, "keyed_lines")))
 
 
 def keyed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,5 +321,5 @@ def keyed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_lines_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign delivery run end to end on keyed text lines."""
     published = msg.keyed_lines(table(spark, tables_dir, "keyed_lines"))
-    payloads = camp.campaign_payloads(published, strict_object=True)
+    payloads = camp.campaign_payloads(published)
     return camp.deliver(payloads, table(spark, tables_dir, "subscribers"), DEFAULT_AS_OF)[0]

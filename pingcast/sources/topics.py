@@ -8,6 +8,7 @@ the topic itself, batch or stream.
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingcast.schemas import ENVELOPE_SCHEMA
 
@@ -63,20 +64,23 @@ def stream_topic(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """A topic as an unbounded stream of envelope rows.
 
     ``starting_offsets`` applies to the first run only; later runs resume
     from the offsets in the query's checkpoint. ``min_partitions`` splits
     the offset ranges of busy topic partitions over more tasks, without a
-    shuffle, so JSON decoding uses the whole cluster.
+    shuffle, so JSON decoding uses the whole cluster. If the broker has
+    dropped messages that were not read yet, the query fails, unless
+    ``fail_on_data_loss`` is off: then it goes on after the gap.
     """
     reader = (
         spark.readStream.format("kafka")
         .options(**conn.options())
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -90,6 +94,23 @@ def write_topic(df: DataFrame, conn: TopicConnection, topic: str) -> None:
     df.select("key", "value").write.format("kafka").options(**conn.options()).option("topic", topic).save()
 
 
+def publish_files(df: DataFrame, path: str, topic: str) -> None:
+    """Append rows with ``key`` and ``value`` columns to a topic kept as envelope-shaped Parquet.
+
+    Each task fills a partition of its own, with offsets from 0.
+    """
+    row = F.monotonically_increasing_id()
+    df.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.shiftright(row, 33).cast("int").alias("partition"),
+        row.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.mode("append").parquet(path)
+
+
 def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     """Envelope rows stored as Parquet, read as a batch."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)

@@ -107,3 +107,10 @@ def test_clients_sharing_a_prefix_share_one_offer(spark):
     assert [(o.client_id, o.adv_campaign_id, o.distance) for o in offers] == [("abcdef", 1, 11)]
     assert offers[0].created_at == datetime.datetime(2024, 1, 15)
     assert not math.isnan(offers[0].adv_campaign_point_lat)
+
+
+@pytest.mark.parametrize("text", ['{"k":"a"} x', '{"k":"a"}{"k":"b"}', '{"k":"a"}}', "{'k':'a'}", '{"k":"a"},{"k":"b"}', '[{"k":"a"}]', '{"k":"a"', "1", ""])
+def test_broken_json_is_no_object(spark, text):
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    row = spark.createDataFrame([(text,)], "v string").select(parse_json(F.col("v"), schema).alias("p"), is_json_object(F.col("v")).alias("o")).first()
+    assert row.p is None and not row.o

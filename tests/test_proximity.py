@@ -45,10 +45,15 @@ def test_grid_join_without_broadcast_matches(spark):
     sts = _cluster(rng, 30, 59.93, 30.33, 0.03)
     points = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "pid int, lat double, lon double")
     sites = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(sts)], "sid int, point_lat double, point_lon double")
-    shuffled = proximity_join(points, sites, max_broadcast_rows=0)
-    assert {tuple(r) for r in shuffled.select("pid", "sid", "distance").collect()} == {
-        tuple(r) for r in brute_force(points, sites).collect()
-    }
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = proximity_join(points, sites)
+        got = {tuple(r) for r in shuffled.select("pid", "sid", "distance").collect()}
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {tuple(r) for r in brute_force(points, sites).collect()}
 
 
 def test_default_plan_has_no_cartesian_product_or_python(spark, data_dir):
