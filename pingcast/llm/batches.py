@@ -63,13 +63,13 @@ def map_values(df: DataFrame, column: str, new: str, setup: Callable[[], Work],
 
 
 def carrying(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and all columns together as ``row``, so that no name can clash with new ones."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """``doc_id, text`` and all columns but the text together as ``row``, so that no name can clash with new ones."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
 
 
-def unpacked(df: DataFrame, columns: Sequence[str], text: str | None = None) -> DataFrame:
-    """The columns that ``carrying`` packed; with ``text``, that column takes the place of theirs."""
-    return df.select(*[F.col(text).alias(c) if text and c == "text" else F.col(f"row.`{c}`") for c in columns])
+def unpacked(df: DataFrame, columns: Sequence[str], text: str = "text") -> DataFrame:
+    """The columns that ``carrying`` packed, with the column ``text`` as their text."""
+    return df.select(*[F.col(text).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns])
 
 
 def replace_text(docs: DataFrame, setup: Callable[[], Work]) -> DataFrame:

@@ -95,7 +95,7 @@ class Network:
             order = draw.permutation(len(documents))
             for at in range(0, len(order), batch):
                 chosen, step = order[at : at + batch], step + 1
-                rows = np.concatenate([documents[k] for k in chosen])
+                rows = np.concatenate([documents[k] for k in chosen]).astype(np.float32)
                 starts = np.cumsum([0, *(len(documents[k]) for k in chosen[:-1])])
                 for name, slope in self.gradients(rows, starts, labels[chosen], importance[chosen]).items():
                     first[name] = 0.9 * first[name] + 0.1 * slope
@@ -122,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> Netwo
 
     def fit(group: pa.Table) -> pa.Table:
         rows = group.sort_by("doc_id")
-        documents = [np.frombuffer(p, np.float16).reshape(-1, _WIDTH).astype(np.float32) for p in rows["passages"].to_pylist()]
+        documents = [np.frombuffer(p, np.float16).reshape(-1, _WIDTH) for p in rows["passages"].to_pylist()]
         network = Network()
         network.fit(documents, rows["quality"].to_numpy().astype(np.float64))
         return pa.table({"name": list(network.weights), "value": pa.array([v.astype(np.float32).tobytes() for v in network.weights.values()], pa.binary())})
@@ -143,7 +143,7 @@ def scorer(network: Network | None) -> Callable[[], Callable[[list], list]]:
         def work(texts: list[str | None]) -> list:
             if network is None:
                 return [np.ones(len(texts))]
-            return [np.concatenate([network.score([encode_passages(t) for t in texts[n : n + 256]]) for n in range(0, len(texts), 256)]).astype(np.float64)]
+            return [np.concatenate([network.score([encode_passages(t) for t in texts[n : n + 32]]) for n in range(0, len(texts), 32)]).astype(np.float64)]
 
         return work
 
@@ -162,5 +162,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000)
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float, sample_rows: int = 6_000) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more, with all their columns."""
-    scored = map_values(carrying(docs), "text", "score double", scorer(train(docs, labels, sample_rows)), keep=("row",))
+    scored = map_values(carrying(docs), "text", "score double", scorer(train(docs, labels, sample_rows)), keep=("row", "text"))
     return unpacked(scored.where(F.col("score") >= least), docs.columns)

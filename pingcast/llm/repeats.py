@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, keep_spacing: bool = True)
 
 def cut_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` (see ``remove_repeats``). Null texts become empty."""
-    return unpacked(_without(carrying(docs), repeated_windows(docs, width), width, True, "row"), docs.columns, "text")
+    return unpacked(_without(carrying(docs), repeated_windows(docs, width), width, True, "row"), docs.columns)
 
 
 def _without(docs: DataFrame, repeated: DataFrame, width: int, keep_spacing: bool, keep: str) -> DataFrame:
