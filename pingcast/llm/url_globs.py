@@ -35,13 +35,26 @@ def site_rule(site: str, verdict: str) -> Rule:
     return Rule(f"*.{site}**", verdict, site)
 
 
-#: Pages that hold forms, listings or trackers instead of prose.
+def page_rules(name: str, open_end: bool = False) -> list[Rule]:
+    """Block a folder or page of this name at any depth, the root included; with ``open_end``, also longer names."""
+    ends = ("**",) if open_end else ("", "/**")
+    return [Rule(f"{top}{name}{end}", "block") for top in ("*/", "*/**/") for end in ends]
+
+
+def host_word_rules(word: str) -> list[Rule]:
+    """Block hosts that have this word between dots or hyphens, like ``free-bets.example.com``."""
+    return [Rule(f"*{before}{word}{after}", "block") for before in ".-" for after in (".**", "-**", "/**", "")]
+
+
+#: Pages that hold forms, listings or trackers instead of prose, and hosts named after adult content, betting or spam.
 PAGE_KINDS = (
-    Rule("*/**/login**", "block"),
-    Rule("*/**/cart/**", "block"),
-    Rule("*/**/checkout/**", "block"),
+    *page_rules("login", open_end=True),
+    *page_rules("cart"),
+    *page_rules("checkout"),
     Rule("*/wp-admin/**", "block"),
     Rule("*.doubleclick.net/**", "block"),
+    *(Rule(f"*{part}**", "block") for part in ("porn", "casino", "gambling")),
+    *(rule for word in ("adult", "xxx", "bets", "betting", "poker", "pills", "spam", "ads") for rule in host_word_rules(word)),
 )
 
 

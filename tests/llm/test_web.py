@@ -51,6 +51,16 @@ def test_longest_site_rule_decides(spark):
     assert host_and_path("x://") == ("", "")
 
 
+def test_default_rules(spark):
+    blocked = ["shop.example.org/login", "shop.example.org/en/login.php?x", "shop.example.org/cart/", "shop.example.org/cart", "shop.example.org/en/cart/1"]
+    blocked += ["shop.example.org/checkout/", "shop.example.org/a/b/checkout", "example.org/wp-admin/x", "ad.doubleclick.net/x"]
+    blocked += ["blog.adult-x.example.net/en/1", "free-bets.example.org", "my.casino/", "www.bigcasino.example.org/a", "example.poker"]
+    allowed = ["example.org/", "example.org/cartoons/1", "example.org/news/casino-fire", "example.org/x/adult-x.example.net/", "alphabets.example.org/1", "uploads.example.org/a"]
+    pages = spark.createDataFrame([(k, f"https://{url}") for k, url in enumerate(blocked + allowed)], "page_id long, url string")
+    verdicts = [r.verdict for r in judge_urls(pages, []).orderBy("page_id").collect()]
+    assert verdicts == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 @pytest.mark.parametrize("least_bytes", [0, 4])
 def test_archives_give_back_every_page(spark, least_bytes):
     html = {1: "<p>ä</p>", 2: None, 3: "", 4: "<p>ä</p>", 5: "abc", 6: "abc", 7: "z\r\n\r\n" * 40_000, 8: "<p>ä</p>"}
