@@ -1,8 +1,9 @@
-"""Repeated passages, found with prefix-partitioned suffix trees.
+"""Repeated passages, found by sorting hashed windows instead of building suffix trees.
 
 A suffix starts at every word and matters here only to the depth of one
 window, so the node of a tree at that depth stands for a window's words, and
-its leaves for the places where they occur. Suffixes are split by prefixes of
+its leaves for the places where they occur. No other nodes are built. Windows
+with equal 64-bit hashes count as equal. Suffixes are split by prefixes of
 two lengths. First by five words: the five-word run in a window that has the
 smallest hash stands for all suffixes whose window holds it, and one that
 occurs once in the corpus cannot hold a repeat. Only suffixes below repeated
@@ -28,6 +29,7 @@ from pingcast.llm.text import WordHashes
 
 _WORD = re.compile(r"[^ \t-\r]+")
 _RUN = 5
+_GROUP_WINDOWS = 4_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -84,19 +86,20 @@ def repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeats")
     known = docs.select("doc_id", "text")
 
-    runs = scratch.keep(known.where("doc_id is not null").mapInArrow(_runs(width), "doc_id long, run long, seen int"), "runs")
+    runs = scratch.keep(known.where("doc_id is not null").mapInArrow(_runs(width), "doc_id long, run long, seen int, windows int"), "runs")
     repeated = runs.groupBy("run").agg(F.sum("seen").alias("seen")).where("seen > 1").select("run")
     of_doc = runs.join(repeated, "run").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     suspects = known.join(of_doc, "doc_id", "left").select("doc_id", "text", "runs")
 
-    groups = shuffle_width(docs.sparkSession)
+    windows = runs.agg(F.sum("windows")).first()[0] or 0
+    groups = max(shuffle_width(docs.sparkSession), -(-windows // _GROUP_WINDOWS))
     nodes = suspects.mapInArrow(_nodes(width, groups), "part int, nodes binary, ids binary, places binary")
     later = nodes.groupBy("part").applyInArrow(_later_leaves(groups), "part int, nodes binary, ids binary, places binary")
     return later.groupBy("part").applyInArrow(_by_document, "doc_id long, places binary")
 
 
 def _runs(width: int):
-    """The smallest five-word runs of each document's windows, and whether the batch repeats them."""
+    """The smallest five-word runs of each document's windows, whether the batch repeats them, and their windows' number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -116,10 +119,10 @@ def _runs(width: int):
                 np.minimum.at(low, group, row)
                 np.maximum.at(high, group, row)
                 seen = np.where(again | (low < high), 2, 1).astype(np.int32)
-                pairs = np.unique(group * len(part) + row)
+                pairs, count = np.unique(group * len(part) + row, return_counts=True)
                 group, row = pairs // len(part), pairs % len(part)
-                columns = [part.column("doc_id").take(pa.array(row)), pa.array(run_[new][group].view(np.int64)), pa.array(seen[group])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "seen"])
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(run_[new][group].view(np.int64)), pa.array(seen[group]), pa.array(count.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "seen", "windows"])
 
     return run
 

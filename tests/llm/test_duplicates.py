@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from pingcast.llm import covering, fingerprints
+from pingcast.llm import covering, fingerprints, repeats
 from pingcast.llm.components import components
 from pingcast.llm.repeats import remove_repeats
 from pingcast.llm.signatures import signed
@@ -100,6 +100,14 @@ def test_repeated_passages_go(spark, odd_docs, odd_rows, no_docs):
     assert spaced[2].count("\n") == 1 and " ".join(spaced[2].split()) == next(r[1] for r in want if r[0] == 2)
 
 
+def test_groups_follow_the_number_of_windows(spark, odd_docs, monkeypatch):
+    rows = lambda: Counter(map(tuple, remove_repeats(odd_docs, 20).collect()))
+    want, groups, nodes = rows(), [], repeats._nodes
+    monkeypatch.setattr(repeats, "_nodes", lambda width, count: groups.append(count) or nodes(width, count))
+    monkeypatch.setattr(repeats, "_GROUP_WINDOWS", 100, raising=False)
+    assert rows() == want and groups[0] > 80
+
+
 def test_repeats_in_text_of_few_words(spark):
     draw = random.Random(4)
     rows = [(k, " ".join(draw.choice("ab") for _ in range(draw.randint(0, 60)))) for k in range(60)]
