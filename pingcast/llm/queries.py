@@ -12,8 +12,11 @@ from pingcast.llm import (
     byte_pair,
     covering,
     fingerprints,
+    min_max,
     packing,
     passage_attention,
+    periodic,
+    prefix_trie,
     private_data,
     repeats,
     rule_forest,
@@ -129,3 +132,30 @@ def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of at most 1024."""
     return packing.pack(_table(spark, tables_dir, "documents"), vocabulary(), window=1024, with_ids=False)
+
+
+def collapsed_repetition(docs: DataFrame) -> DataFrame:
+    """The periodic runs of all texts: their number, the longest one, and digests of all and of the texts without them."""
+    found = periodic.collapse_repetition(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix trie, with the text bytes that sharing them saves."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnRenamed("saved_bytes", "saved_tokens")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that share at least 85 % of their three-word runs."""
+    return min_max.near_duplicates(_table(spark, tables_dir, "documents"), words=3, similarity=0.85)

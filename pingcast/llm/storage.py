@@ -4,6 +4,8 @@ A table that several passes read is written once and read back. That cuts
 the lineage, and the files outlive any executor.
 """
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pingcast.session import new_run_dir
@@ -15,6 +17,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.path = new_run_dir(spark, job)
 
+    def inside(self, name: str) -> "Scratch":
+        """A folder in this one, for a step that names its own tables."""
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return it as read from there."""
         target = f"{self.path}/{name}"
