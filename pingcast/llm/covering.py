@@ -68,7 +68,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, radius: int = 3) -> DataFr
     Rows that share an id stay or go together; rows without an id stay.
     """
     groups = near_duplicates(docs, words, radius)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Written first, so that Spark knows the size and need not move all texts to drop a few.
+    dropped = Scratch(docs.sparkSession, "duplicates").keep(groups.where("doc_id != component_id").select("doc_id"), "dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def fingerprint_links(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
