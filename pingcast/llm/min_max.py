@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, gr
     )
     classes = scratch.keep(classes.select("set_id", "first.*"), "classes")
     members = _neighbourhoods(classes, scratch, group_shingles)
-    links = scratch.keep(_confirmed(docs, members, words, percent, scratch), "confirmed")
+    links = scratch.keep(_confirmed(docs, members, words, percent), "confirmed")
     links = links.union(_rest_confirmed(docs, members, links, words, percent, group_shingles, scratch))
     roots = components(links, scratch)
     named = classes.join(roots, classes.doc_id == roots.node, "left").select("set_id", F.coalesce("root", "doc_id").alias("component_id"))
@@ -143,13 +143,12 @@ def _part(parts: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within each part of a neighbourhood, and between any document and the hub."""
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part"))
     hubs = members.where("doc_id = hub and parts > 1").select("doc_id", "root", F.explode(others).alias("part"))
     dealt = members.select("doc_id", "root", "part").union(hubs).withColumn("against", F.lit(0))
-    # Written first, so that Spark knows the size and need not move the texts of all documents for a few.
-    return _links(docs, scratch.keep(dealt, "dealt"), words, percent)
+    return _links(docs, dealt, words, percent)
 
 
 def _rest_confirmed(docs: DataFrame, members: DataFrame, links: DataFrame, words: int, percent: int, group_shingles: int, scratch: Scratch) -> DataFrame:
@@ -167,7 +166,7 @@ def _rest_confirmed(docs: DataFrame, members: DataFrame, links: DataFrame, words
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     asked = rest.select("doc_id", "root", each("parts").alias("part"), "against")
     everyone = placed.join(rounds, "root").select("doc_id", "root", "part", each("rounds").alias("against"))
-    return _links(docs, scratch.keep(asked.union(everyone).distinct(), "dealt-again"), words, percent)
+    return _links(docs, asked.union(everyone).distinct(), words, percent)
 
 
 def _links(docs: DataFrame, dealt: DataFrame, words: int, percent: int) -> DataFrame:
@@ -176,7 +175,8 @@ def _links(docs: DataFrame, dealt: DataFrame, words: int, percent: int) -> DataF
     A group has one root, part and against. Tasks read it as a stream, one group at a time.
     """
     group = ["root", "part", "against"]
-    texts = docs.select("doc_id", "text").join(dealt, "doc_id").select(*group, "doc_id", "text")
+    # The number of near-duplicates grows with the corpus, so they are never sent to every task.
+    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").select(*group, "doc_id", "text")
     placed = texts.repartition(shuffle_width(docs.sparkSession), *group).sortWithinPartitions(*group)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
