@@ -4,13 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
-
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
+_MARK = "_end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json(col: Column, schema: DataType) -> Column:
+def parse_json(col: Column, schema: StructType | MapType) -> Column:
     """Parse text that is one JSON object against a fixed schema.
 
     Broken, empty, null or non-object text gives null, and so does an object
@@ -19,9 +19,18 @@ def parse_json(col: Column, schema: DataType) -> Column:
     fields are ignored. Bad input never raises, so one broken message cannot
     stop a stream.
     """
-    # Inside brackets, text after the object breaks the array or adds an element.
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), ArrayType(schema), _STRICT)
-    return F.when(F.size(parsed) == 1, parsed[0])
+    # Spark stops reading where the first array closes. Only if the text is one whole
+    # object does the array go on to a second one, which holds a hash that no text can know.
+    mark = F.xxhash64(col)
+    text = F.concat(F.lit("["), col, F.lit(f',{{"{_MARK}":'), mark.cast("string"), F.lit("}]"))
+    marked = StructType([*schema.fields, StructField(_MARK, LongType())]) if isinstance(schema, StructType) else schema
+
+    def whole(parsed: Column) -> Column:
+        first = parsed[0].dropFields(_MARK) if isinstance(schema, StructType) else parsed[0]
+        return F.when((F.size(parsed) == 2) & (parsed[1][_MARK].cast("string") == mark.cast("string")), first)
+
+    # The lambda names the parsed array, so that each text is parsed once.
+    return F.transform(F.array(F.from_json(text, ArrayType(marked), _STRICT)), whole)[0]
 
 
 def is_json_object(col: Column) -> Column:

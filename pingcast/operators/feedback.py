@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingcast.operators.dedup import descending, first_per_key
-from pingcast.schemas import FEEDBACK_COLUMNS
+from pingcast.schemas import CAMPAIGN_FIELDS, FEEDBACK_COLUMNS
 
 DELIVERY_KEY = ("adv_campaign_id", "client_id")
 
@@ -35,6 +35,19 @@ def new_deliveries(candidates: DataFrame, feedback: DataFrame) -> DataFrame:
     return first_per_key(fresh, list(DELIVERY_KEY), order_by=order).select(*FEEDBACK_COLUMNS)
 
 
+def changed_since_delivery(current: DataFrame, subscribers: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Campaigns that recipients should hear of again: the campaign fields and ``client_id``.
+
+    ``current`` holds the present version of each running campaign. A client
+    who got an older version (by ``datetime_created``) and still follows the
+    campaign's restaurant gives one row.
+    """
+    delivered = feedback.groupBy(*DELIVERY_KEY).agg(F.max("datetime_created").alias("_delivered"))
+    newer = current.join(delivered, "adv_campaign_id").where(F.col("datetime_created") > F.col("_delivered"))
+    followers = subscribers.select("client_id", "restaurant_id")
+    return newer.join(followers, ["client_id", "restaurant_id"], "left_semi").select(*CAMPAIGN_FIELDS, "client_id")
+
+
 def merge_feedback(feedback: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Existing feedback rows unchanged, plus new rows under fresh ids.
 
@@ -66,6 +79,11 @@ def replied(col: Column) -> Column:
     return F.coalesce(F.length(F.regexp_replace(col, _EDGE_SPACE, "")) > 0, F.lit(False))
 
 
+def opted_out(feedback: Column) -> Column:
+    """True when a reply is the word unsubscribe, in any case, with white space around it allowed."""
+    return F.coalesce(F.regexp_replace(feedback, _EDGE_SPACE, "").rlike("^(?i:unsubscribe)\\z"), F.lit(False))
+
+
 def feedback_summary(feedback: DataFrame) -> DataFrame:
     """Per campaign: deliveries, distinct recipients, and recipients who replied."""
     return feedback.groupBy("adv_campaign_id").agg(

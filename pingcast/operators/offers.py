@@ -1,6 +1,6 @@
 """Geo offers: campaigns matched to client pings by distance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingcast.functions.geo import id_prefix
@@ -48,8 +48,8 @@ def campaign_pairs(
     return pairs.select(*PAIR_COLUMNS)
 
 
-def campaign_details(campaigns: DataFrame) -> DataFrame:
-    """Campaign columns of an offer, renamed with the ``adv_campaign_`` prefix."""
+def campaign_details(campaigns: DataFrame, *keep: Column) -> DataFrame:
+    """Campaign columns of an offer, renamed with the ``adv_campaign_`` prefix, and the columns ``keep``."""
     return campaigns.select(
         F.col("id").alias("adv_campaign_id"),
         F.col("name").alias("adv_campaign_name"),
@@ -58,6 +58,7 @@ def campaign_details(campaigns: DataFrame) -> DataFrame:
         F.col("end_time").alias("adv_campaign_end_time"),
         F.col("point_lat").alias("adv_campaign_point_lat"),
         F.col("point_lon").alias("adv_campaign_point_lon"),
+        *keep,
     )
 
 
@@ -94,6 +95,12 @@ def to_offers(
     return offers.select(*OFFER_COLUMNS)
 
 
+def lost_to_lateness(offers: DataFrame, on_time_pairs: DataFrame, prefix_len: int = 6) -> DataFrame:
+    """Offers whose client-id prefix and campaign have no match among the pings that came in time."""
+    kept = on_time_pairs.select(id_prefix(F.col("client_id"), prefix_len).alias("client_id"), "adv_campaign_id").distinct()
+    return offers.join(kept, ["client_id", "adv_campaign_id"], "left_anti").select(*OFFER_COLUMNS)
+
+
 def nearest_campaign(pairs: DataFrame) -> DataFrame:
     """Per ping, the campaign at the smallest whole-metre distance, ties to the smallest id."""
     best = F.min(F.struct("distance", "adv_campaign_id")).alias("_best")

@@ -67,8 +67,11 @@ def dedup_pings(messages: DataFrame, delay: str | None = "10 minutes", settle: b
     the batch survivor instead, emitting each second once the watermark has
     passed it.
     """
-    pings = valid_pings(messages)
-    pings = with_lateness(pings, "timestamp", delay)
+    return one_per_second(with_lateness(valid_pings(messages), "timestamp", delay), settle)
+
+
+def one_per_second(pings: DataFrame, settle: bool = False) -> DataFrame:
+    """One of the valid ``pings`` per client and whole second, as in ``dedup_pings``."""
     deduped = first_per_key(
         pings,
         ["client_id", "timestamp"],

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingcast.operators.feedback import opted_out
+
 
 def current_subscriptions(subscribers: DataFrame) -> DataFrame:
     """One row per exact (client_id, restaurant_id), under its smallest id."""
@@ -26,3 +28,13 @@ def restaurant_audience(subscribers: DataFrame) -> DataFrame:
         .groupBy("restaurant_id")
         .agg(F.countDistinct("client_id").alias("subscribers"), F.count("*").alias("subscriber_rows"))
     )
+
+
+def without_opt_outs(subscribers: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Subscriptions of clients who never answered that restaurant with "unsubscribe".
+
+    One opt-out removes all of the client's rows for the restaurant. Rows
+    without a client or restaurant stay.
+    """
+    leavers = feedback.where(opted_out(F.col("feedback"))).select("client_id", "restaurant_id").distinct()
+    return subscribers.join(leavers, ["client_id", "restaurant_id"], "left_anti").select("id", "client_id", "restaurant_id")

@@ -1,6 +1,8 @@
 """Batch jobs: each reads the tables it needs from ``tables_dir`` and returns
 its result as a lazy DataFrame."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from pingcast.operators import feedback as fb
 from pingcast.operators import messages as msg
 from pingcast.operators import offers as geo
 from pingcast.operators import pings as png
+from pingcast.operators import profile
 from pingcast.operators import reports as rep
 from pingcast.operators import subscribers as subs
 from pingcast.operators import subscriptions as plans
-from pingcast.plans.inputs import DEFAULT_AS_OF, table
+from pingcast.operators import versions, visits
+from pingcast.plans.inputs import DEFAULT_AS_OF, MESSAGE_TABLES, table
 from pingcast.schemas import CAMPAIGN_FIELDS, FEEDBACK_COLUMNS, FEEDBACK_SCHEMA, PLAN_FIELDS
 from pingcast.session import new_run_dir
 from pingcast.sources.tables import SnapshotTable, batch_rows, read_batches, write_batch, write_by_date
@@ -116,6 +120,26 @@ def geo_offers_in_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _offers(spark, tables_dir, with_validity=True)
 
 
+def geo_offers_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geo offers, each ping meeting every campaign as it stood at that moment."""
+    states = versions.campaign_versions(table(spark, tables_dir, "geo_campaigns"), table(spark, tables_dir, "geo_campaign_changes"))
+    return versions.offers_by_version(dedup_pings(spark, tables_dir), states, RADIUS_M, prefix_len=6, as_of=DEFAULT_AS_OF)
+
+
+def late_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geo offers that would be lost if pings more than 10 minutes late were dropped."""
+    place = ["partition", "offset"]
+    late = late_pings(spark, tables_dir).select(*place)
+    in_time = png.valid_pings(table(spark, tables_dir, "ping_messages"), keep=place).join(late, place, "left_anti")
+    pairs = geo.campaign_pairs(png.one_per_second(in_time), table(spark, tables_dir, "geo_campaigns"), RADIUS_M)
+    return geo.lost_to_lateness(geo_offers(spark, tables_dir), pairs, prefix_len=6)
+
+
+def campaign_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients' visits to the surroundings of campaigns, ended by 30 minutes without a ping there."""
+    return visits.campaign_visits(proximity_join(spark, tables_dir), gap_seconds=1800)
+
+
 def offer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo offers as JSON messages keyed by client-id prefix."""
     return _published(spark, "offers", camp.to_messages(geo_offers(spark, tables_dir), key="client_id", exclude=()))
@@ -305,6 +329,44 @@ def restaurant_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subs.restaurant_audience(table(spark, tables_dir, "subscribers"))
 
 
+def subscribers_without_opt_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions left when clients who answered "unsubscribe" are taken off that restaurant's list."""
+    return subs.without_opt_outs(table(spark, tables_dir, "subscribers"), table(spark, tables_dir, "subscriber_feedback"))
+
+
+def append_campaign_updates(spark: SparkSession, tables_dir: str, appended_path: str, run_id: int = 0) -> DataFrame:
+    """Append notifications about changed campaigns to the feedback rows in ``appended_path`` and publish them.
+
+    What earlier runs appended counts as delivered, so no version goes out
+    twice; run ``run_id`` replaces its own rows. Returns the rows of this run.
+    """
+    running = camp.active_at(camp.campaign_latest(table(spark, tables_dir, "campaign_messages")), as_of=DEFAULT_AS_OF)
+    columns = ["adv_campaign_id", "client_id", "datetime_created"]
+    delivered = table(spark, tables_dir, "subscriber_feedback").select(*columns)
+    appended = batch_rows(spark, appended_path, FEEDBACK_SCHEMA)
+    if appended is not None:
+        delivered = delivered.union(appended.where(F.col("batch_id") != run_id).select(*columns))
+    pairs = fb.changed_since_delivery(running, table(spark, tables_dir, "subscribers"), delivered)
+    write_batch(camp.feedback_rows(pairs, DEFAULT_AS_OF)[0], appended_path, run_id)
+    new = batch_rows(spark, appended_path, FEEDBACK_SCHEMA).where(F.col("batch_id") == run_id).select(*FEEDBACK_COLUMNS)
+    publish_files(camp.to_messages(new, key="restaurant_id"), new_run_dir(spark, "updates"), "notifications")
+    return new
+
+
+def campaign_update_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications for recipients of campaigns that changed since and are still running."""
+    return append_campaign_updates(spark, tables_dir, new_run_dir(spark, "campaign_updates"))
+
+
+# All topics ----------------------------------------------------------------------------
+
+
+def topic_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: the fields and JSON types that its messages carry."""
+    topics = [table(spark, tables_dir, name) for name in MESSAGE_TABLES]
+    return profile.field_profile(reduce(DataFrame.unionByName, topics))
+
+
 # Keyed producer lines -------------------------------------------------------------------
 
 

@@ -168,6 +168,80 @@ GEO_OFFERS_IN_VALIDITY_SQL = _offers_sql(
     "coalesce(\"timestamp\" > timezone('UTC', start_time) AND \"timestamp\" < timezone('UTC', end_time), false)"
 )
 
+# The state of a campaign at a ping is the last edit up to then, or its row in the table.
+OFFERS_BY_VERSION_SQL = f"""WITH {PING_DECODING},
+states AS (
+  SELECT id, name, description, start_time, end_time, point_lat, point_lon, false AS deleted,
+         TIMESTAMP '0001-01-01' AS since, -1 AS number, CAST(NULL AS BIGINT) AS change_id
+  FROM geo_campaigns
+  UNION ALL
+  SELECT id, name, description, start_time, end_time, point_lat, point_lon, deleted,
+         timezone('UTC', changed_at), change_id, change_id
+  FROM geo_campaign_changes
+),
+moments AS (SELECT DISTINCT "timestamp" FROM deduplicated_pings),
+at_moment AS (
+  SELECT m."timestamp", s.id, max(struct_pack(since := s.since, number := s.number)) AS latest
+  FROM moments m JOIN states s ON s.since <= m."timestamp" AND s.id IN (SELECT id FROM geo_campaign_changes)
+  GROUP BY m."timestamp", s.id
+),
+matched AS (
+  SELECT p.client_id, p."timestamp", p.lat, p.lon, s.*
+  FROM deduplicated_pings p JOIN at_moment a ON a."timestamp" = p."timestamp"
+  JOIN states s ON s.id = a.id AND s.since = a.latest.since AND s.number = a.latest.number
+  UNION ALL
+  SELECT p.client_id, p."timestamp", p.lat, p.lon, s.*
+  FROM deduplicated_pings p JOIN states s ON s.id NOT IN (SELECT id FROM geo_campaign_changes)
+),
+distances AS (
+  SELECT *, pow(sin(radians(point_lat - lat) / 2), 2)
+            + cos(radians(lat)) * cos(radians(point_lat)) * pow(sin(radians(point_lon - lon) / 2), 2) AS a
+  FROM matched
+  WHERE NOT deleted AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+near AS (
+  SELECT *, CAST(floor(2 * 6371000 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0)))) AS INTEGER) AS distance
+  FROM distances
+)
+SELECT substring(client_id, 1, 6) AS client_id, distance, id AS adv_campaign_id, name AS adv_campaign_name,
+       description AS adv_campaign_description, timezone('UTC', start_time) AS adv_campaign_start_time,
+       timezone('UTC', end_time) AS adv_campaign_end_time, point_lat AS adv_campaign_point_lat,
+       point_lon AS adv_campaign_point_lon, make_timestamp({AS_OF} * 1000000::BIGINT) AS created_at, change_id
+FROM near WHERE distance <= 1000
+QUALIFY row_number() OVER (PARTITION BY substring(client_id, 1, 6), id ORDER BY "timestamp", distance) = 1"""
+
+LATE_OFFERS_SQL = f"""WITH {PING_CAMPAIGN_PAIRS},
+late AS ({LATE_PINGS_SQL}),
+in_time AS (
+  SELECT client_id, ts, lat, lon FROM valid_pings v
+  WHERE NOT EXISTS (SELECT 1 FROM late l WHERE l."partition" = v."partition" AND l."offset" = v."offset")
+  QUALIFY row_number() OVER (PARTITION BY client_id, ts ORDER BY epoch, lat, lon) = 1
+),
+in_time_keys AS (
+  SELECT DISTINCT substring(i.client_id, 1, 6) AS client_id, p.adv_campaign_id
+  FROM in_time i JOIN (SELECT DISTINCT lat, lon, adv_campaign_id FROM pairs) p ON p.lat = i.lat AND p.lon = i.lon
+  UNION
+  SELECT substring(i.client_id, 1, 6), c.id FROM in_time i JOIN sites c ON true
+  WHERE NOT EXISTS (SELECT 1 FROM deduplicated_pings d WHERE d.lat = i.lat AND d.lon = i.lon)
+    AND floor(2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(c.point_lat - i.lat) / 2), 2)
+        + cos(radians(i.lat)) * cos(radians(c.point_lat)) * pow(sin(radians(c.point_lon - i.lon) / 2), 2))))) <= 1000
+)
+SELECT o.* FROM ({GEO_OFFERS_SQL}) o ANTI JOIN in_time_keys k
+ON k.client_id = o.client_id AND k.adv_campaign_id = o.adv_campaign_id"""
+
+CAMPAIGN_VISITS_SQL = f"""WITH {PING_CAMPAIGN_PAIRS},
+starts AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE, true) AS begins
+  FROM pairs WINDOW w AS (PARTITION BY client_id, adv_campaign_id ORDER BY "timestamp")
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY client_id, adv_campaign_id ORDER BY "timestamp") AS visit
+  FROM starts
+)
+SELECT client_id, adv_campaign_id, min("timestamp") AS visit_start, max("timestamp") AS visit_end,
+       count(*) AS pings, min(distance) AS nearest
+FROM numbered GROUP BY client_id, adv_campaign_id, visit"""
+
 OFFERS_PER_CAMPAIGN_SQL = f"""WITH offers AS ({GEO_OFFERS_SQL})
 SELECT adv_campaign_id, count(*) AS offers, min(distance) AS nearest, max(distance) AS farthest
 FROM offers GROUP BY adv_campaign_id"""
@@ -341,6 +415,37 @@ DUPLICATE_DELIVERIES_SQL = """
 SELECT adv_campaign_id, client_id, count(*) AS copies, list_sort(list(id)) AS ids
 FROM subscriber_feedback GROUP BY adv_campaign_id, client_id HAVING count(*) >= 2"""
 
+CAMPAIGN_UPDATES_SQL = f"""WITH latest AS ({LATEST_CAMPAIGNS_SQL}),
+delivered AS (
+  SELECT adv_campaign_id, client_id, max(datetime_created) AS version
+  FROM subscriber_feedback GROUP BY adv_campaign_id, client_id
+)
+SELECT {", ".join("c." + f for f in CAMPAIGN_TEXT + CAMPAIGN_TIMES)}, d.client_id,
+       CAST({AS_OF} AS BIGINT) AS trigger_datetime_created, CAST(NULL AS VARCHAR) AS feedback
+FROM latest c JOIN delivered d ON d.adv_campaign_id = c.adv_campaign_id AND c.datetime_created > d.version
+WHERE c.adv_campaign_datetime_start < {AS_OF} AND c.adv_campaign_datetime_end > {AS_OF}
+  AND EXISTS (SELECT 1 FROM subscribers s WHERE s.client_id = d.client_id AND s.restaurant_id = c.restaurant_id)
+  AND {" AND ".join(f"c.{f} IS NOT NULL" for f in CAMPAIGN_TEXT + CAMPAIGN_TIMES)}"""
+
+SUBSCRIBERS_WITHOUT_OPT_OUTS_SQL = """
+SELECT id, client_id, restaurant_id FROM subscribers s
+WHERE NOT EXISTS (SELECT 1 FROM subscriber_feedback f
+                  WHERE f.client_id = s.client_id AND f.restaurant_id = s.restaurant_id
+                    AND regexp_full_match(f.feedback, '[\\s\\p{Z}]*unsubscribe[\\s\\p{Z}]*', 'i'))"""
+
+TOPIC_FIELDS_SQL = f"""WITH messages AS (
+  SELECT topic, value, "timestamp" FROM ping_messages UNION ALL SELECT topic, value, "timestamp" FROM campaign_messages
+  UNION ALL SELECT topic, value, "timestamp" FROM plan_messages
+),
+texts AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v FROM messages),
+objects AS (SELECT *, {_object("v")} AS j FROM texts),
+fields AS (SELECT topic, "timestamp", e.key AS field, e.type FROM objects, json_each(objects.j) e)
+SELECT topic, field,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+       count(*) AS messages, timezone('UTC', min("timestamp")) AS first_seen, timezone('UTC', max("timestamp")) AS last_seen
+FROM fields GROUP BY ALL"""
+
 FEEDBACK_SUMMARY_SQL = """
 SELECT adv_campaign_id, count(*) AS deliveries, count(DISTINCT client_id) AS recipients,
        count(DISTINCT client_id) FILTER (WHERE length(regexp_replace(feedback, '^\\s+|\\s+$', '', 'g')) > 0) AS responded
@@ -372,6 +477,12 @@ def reference_sql() -> dict[str, str]:
         "nearest_campaign": NEAREST_CAMPAIGN_SQL,
         "geo_offers": GEO_OFFERS_SQL,
         "geo_offers_in_validity": GEO_OFFERS_IN_VALIDITY_SQL,
+        "geo_offers_by_version": OFFERS_BY_VERSION_SQL,
+        "late_offers": LATE_OFFERS_SQL,
+        "campaign_visits": CAMPAIGN_VISITS_SQL,
+        "topic_field_profile": TOPIC_FIELDS_SQL,
+        "campaign_update_notifications": CAMPAIGN_UPDATES_SQL,
+        "subscribers_without_opt_outs": SUBSCRIBERS_WITHOUT_OPT_OUTS_SQL,
         "offers_per_campaign": OFFERS_PER_CAMPAIGN_SQL,
         "offers_per_client": OFFERS_PER_CLIENT_SQL,
         "campaign_overlap": CAMPAIGN_OVERLAP_SQL,

@@ -109,7 +109,7 @@ def test_clients_sharing_a_prefix_share_one_offer(spark):
     assert not math.isnan(offers[0].adv_campaign_point_lat)
 
 
-@pytest.mark.parametrize("text", ['{"k":"a"} x', '{"k":"a"}{"k":"b"}', '{"k":"a"}}', "{'k':'a'}", '{"k":"a"},{"k":"b"}', '[{"k":"a"}]', '{"k":"a"', "1", ""])
+@pytest.mark.parametrize("text", ['{"k":"a"}]', '{"k":"a"}] x', '{"k":"a"}],[{"k":"b"}', '{"k":"a"},{"_end":1}', '{"k":"a"} x', '{"k":"a"}{"k":"b"}', '{"k":"a"}}', "{'k':'a'}", '{"k":"a"},{"k":"b"}', '[{"k":"a"}]', '{"k":"a"', "1", ""])
 def test_broken_json_is_no_object(spark, text):
     schema = T.StructType([T.StructField("k", T.StringType())])
     row = spark.createDataFrame([(text,)], "v string").select(parse_json(F.col("v"), schema).alias("p"), is_json_object(F.col("v")).alias("o")).first()
