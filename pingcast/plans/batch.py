@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingcast.functions.time import utc_date
+from pingcast.operators import areas, nearest, reach
 from pingcast.operators import campaigns as camp
 from pingcast.operators import feedback as fb
 from pingcast.operators import messages as msg
@@ -17,11 +18,13 @@ from pingcast.operators import reports as rep
 from pingcast.operators import subscribers as subs
 from pingcast.operators import subscriptions as plans
 from pingcast.operators import versions, visits
+from pingcast.operators.dedup import last_per_key
 from pingcast.plans.inputs import DEFAULT_AS_OF, MESSAGE_TABLES, table
 from pingcast.schemas import CAMPAIGN_FIELDS, FEEDBACK_COLUMNS, FEEDBACK_SCHEMA, PLAN_FIELDS
 from pingcast.session import new_run_dir
 from pingcast.sources.tables import SnapshotTable, batch_rows, read_batches, write_batch, write_by_date
 from pingcast.sources.topics import publish_files, read_envelope_files
+from pingcast.streaming.pipelines import NEWEST_POSITION
 
 RADIUS_M = 1000
 
@@ -140,6 +143,33 @@ def campaign_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.campaign_visits(proximity_join(spark, tables_dir), gap_seconds=1800)
 
 
+def campaign_weekly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct clients near each campaign over rolling seven days, from stored daily summaries."""
+    path = new_run_dir(spark, "daily_reach")
+    write_by_date(reach.daily_reach(proximity_join(spark, tables_dir)), path, "day")
+    summaries = spark.read.schema("adv_campaign_id long, clients binary, day date").parquet(path)
+    return reach.rolling_reach(summaries, days=7)
+
+
+def offer_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: how many were offered it, and how many of them came back on a later day."""
+    return reach.offer_returns(proximity_join(spark, tables_dir), prefix_len=6)
+
+
+def client_campaign_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five campaigns nearest to each client's latest position, at any distance."""
+    pings = png.valid_pings(table(spark, tables_dir, "ping_messages"))
+    latest = last_per_key(pings, ["client_id"], NEWEST_POSITION)
+    sites = table(spark, tables_dir, "geo_campaigns").withColumnRenamed("id", "site")
+    found = nearest.nearest_sites(latest.withColumnRenamed("client_id", "key"), sites, k=5)
+    return found.select(F.col("key").alias("client_id"), "rank", F.col("site").alias("adv_campaign_id"), "distance")
+
+
+def unserved_busy_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas where many clients pass out of range of all campaigns."""
+    return areas.busy_areas(areas.unserved_pings(dedup_pings(spark, tables_dir), proximity_join(spark, tables_dir)), min_clients=5)
+
+
 def offer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo offers as JSON messages keyed by client-id prefix."""
     return _published(spark, "offers", camp.to_messages(geo_offers(spark, tables_dir), key="client_id", exclude=()))

@@ -242,6 +242,31 @@ SELECT client_id, adv_campaign_id, min("timestamp") AS visit_start, max("timesta
        count(*) AS pings, min(distance) AS nearest
 FROM numbered GROUP BY client_id, adv_campaign_id, visit"""
 
+OFFER_RETURNS_SQL = f"""WITH {PING_CAMPAIGN_PAIRS},
+offers AS (
+  SELECT substring(client_id, 1, 6) AS prefix, adv_campaign_id, min("timestamp") AS offered_at
+  FROM pairs GROUP BY ALL
+)
+SELECT adv_campaign_id, count(*) AS offered,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.adv_campaign_id = o.adv_campaign_id
+         AND substring(p.client_id, 1, 6) = o.prefix AND p."timestamp"::DATE > o.offered_at::DATE)) AS returned
+FROM offers o GROUP BY adv_campaign_id"""
+
+CLIENT_SUGGESTIONS_SQL = f"""WITH positions AS ({LATEST_CLIENT_POSITIONS_SQL}),
+distances AS (
+  SELECT client_id, id, pow(sin(radians(point_lat - lat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(point_lat)) * pow(sin(radians(point_lon - lon) / 2), 2) AS a
+  FROM positions CROSS JOIN geo_campaigns
+  WHERE point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+whole AS (
+  SELECT client_id, id, CAST(floor(2 * 6371000 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0)))) AS INTEGER) AS distance
+  FROM distances
+)
+SELECT client_id, CAST(row_number() OVER w AS INTEGER) AS rank, id AS adv_campaign_id, distance
+FROM whole WINDOW w AS (PARTITION BY client_id ORDER BY distance, id)
+QUALIFY row_number() OVER w <= 5"""
+
 OFFERS_PER_CAMPAIGN_SQL = f"""WITH offers AS ({GEO_OFFERS_SQL})
 SELECT adv_campaign_id, count(*) AS offers, min(distance) AS nearest, max(distance) AS farthest
 FROM offers GROUP BY adv_campaign_id"""
@@ -480,6 +505,8 @@ def reference_sql() -> dict[str, str]:
         "geo_offers_by_version": OFFERS_BY_VERSION_SQL,
         "late_offers": LATE_OFFERS_SQL,
         "campaign_visits": CAMPAIGN_VISITS_SQL,
+        "offer_returns": OFFER_RETURNS_SQL,
+        "client_campaign_suggestions": CLIENT_SUGGESTIONS_SQL,
         "topic_field_profile": TOPIC_FIELDS_SQL,
         "campaign_update_notifications": CAMPAIGN_UPDATES_SQL,
         "subscribers_without_opt_outs": SUBSCRIBERS_WITHOUT_OPT_OUTS_SQL,
