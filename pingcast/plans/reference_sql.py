@@ -267,6 +267,32 @@ SELECT client_id, CAST(row_number() OVER w AS INTEGER) AS rank, id AS adv_campai
 FROM whole WINDOW w AS (PARTITION BY client_id ORDER BY distance, id)
 QUALIFY row_number() OVER w <= 5"""
 
+LAUNCH_OFFERS_SQL = f"""WITH {PING_DECODING},
+launches AS (
+  SELECT * FROM geo_campaign_changes WHERE id NOT IN (SELECT id FROM geo_campaigns)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at, change_id) = 1
+),
+distances AS (
+  SELECT p.*, l.id, l.name, l.description, timezone('UTC', l.changed_at) AS launched_at,
+         pow(sin(radians(point_lat - lat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(point_lat)) * pow(sin(radians(point_lon - lon) / 2), 2) AS a
+  FROM deduplicated_pings p JOIN launches l
+  ON p."timestamp" <= timezone('UTC', l.changed_at) AND p."timestamp" >= timezone('UTC', l.changed_at) - INTERVAL 24 HOUR
+  WHERE NOT deleted AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+near AS (
+  SELECT *, CAST(floor(2 * 6371000 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0)))) AS INTEGER) AS distance
+  FROM distances
+)
+SELECT substring(client_id, 1, 6) AS client_id, id AS adv_campaign_id, name AS adv_campaign_name,
+       description AS adv_campaign_description, distance, "timestamp" AS last_seen, launched_at
+FROM near WHERE distance <= 1000
+QUALIFY row_number() OVER (PARTITION BY substring(client_id, 1, 6), id ORDER BY "timestamp" DESC, distance) = 1"""
+
+PING_DEDUP_STATE_SQL = f"""WITH {PING_DECODING}
+SELECT DISTINCT client_id, ts AS "timestamp" FROM valid_pings
+WHERE ts > (SELECT max(ts) FROM valid_pings) - INTERVAL 10 MINUTE"""
+
 OFFERS_PER_CAMPAIGN_SQL = f"""WITH offers AS ({GEO_OFFERS_SQL})
 SELECT adv_campaign_id, count(*) AS offers, min(distance) AS nearest, max(distance) AS farthest
 FROM offers GROUP BY adv_campaign_id"""
@@ -507,6 +533,8 @@ def reference_sql() -> dict[str, str]:
         "campaign_visits": CAMPAIGN_VISITS_SQL,
         "offer_returns": OFFER_RETURNS_SQL,
         "client_campaign_suggestions": CLIENT_SUGGESTIONS_SQL,
+        "campaign_launch_offers": LAUNCH_OFFERS_SQL,
+        "ping_dedup_state": PING_DEDUP_STATE_SQL,
         "topic_field_profile": TOPIC_FIELDS_SQL,
         "campaign_update_notifications": CAMPAIGN_UPDATES_SQL,
         "subscribers_without_opt_outs": SUBSCRIBERS_WITHOUT_OPT_OUTS_SQL,

@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pingcast.schemas import ENVELOPE_SCHEMA
+from pingcast.sources.tables import read_if_there
 
 
 @dataclass(frozen=True)
@@ -97,14 +99,19 @@ def write_topic(df: DataFrame, conn: TopicConnection, topic: str) -> None:
 def publish_files(df: DataFrame, path: str, topic: str) -> None:
     """Append rows with ``key`` and ``value`` columns to a topic kept as envelope-shaped Parquet.
 
-    Each task fills a partition of its own, with offsets from 0.
+    Each task fills a partition of its own, with offsets from 0. Later calls
+    add further partitions, so that no two messages share a place. Only one
+    writer may append at a time.
     """
+    held = read_if_there(lambda: read_envelope_files(df.sparkSession, path))
+    taken = -1 if held is None else held.agg(F.max("partition")).first()[0]
+    first = 0 if taken is None else taken + 1
     row = F.monotonically_increasing_id()
     df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.shiftright(row, 33).cast("int").alias("partition"),
+        (F.shiftright(row, 33).cast("int") + first).alias("partition"),
         row.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
@@ -129,6 +136,11 @@ def stream_envelope_files(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(_as_glob(path))
 
 
+def stream_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of any Parquet table, read as a stream of the files that are added to it."""
+    return spark.readStream.schema(schema).parquet(_as_glob(path))
+
+
 def _as_glob(path: str) -> str:
     # A one-element glob matches a single Parquet file as well as a folder
     # of files; the file stream source accepts a bare path only for folders.
