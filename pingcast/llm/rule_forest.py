@@ -138,8 +138,8 @@ def judge_quality(
     """Rule counts and verdict for every document.
 
     Returns ``doc_id``, the counts ``n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words``, ``base_failed`` (a fixed limit is broken), ``isolation``
-    (the forest's score) and ``kept``.
+    n_repeat_words``, ``base_failed`` (a fixed limit is broken), ``kept`` and
+    ``isolation`` (the forest's score).
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1: good).
     The forest grows from at most ``sample_rows`` good documents, chosen by
@@ -177,7 +177,7 @@ def judge_quality(
     bins = scored(good).groupBy(F.ceil(F.col("isolation") * _STEPS).alias("step")).count().collect()
     limit = score_limit({row["step"]: row["count"] for row in bins}, lost_share)
     return scored(stats).select(
-        "doc_id", *names[:5], failed.alias("base_failed"), "isolation", (~failed & (F.col("isolation") <= limit)).alias("kept")
+        "doc_id", *names[:5], failed.alias("base_failed"), (~failed & (F.col("isolation") <= limit)).alias("kept"), "isolation"
     )
 
 
