@@ -7,6 +7,7 @@ the lineage, and the files outlive any executor.
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingcast.session import new_run_dir
 
@@ -33,3 +34,12 @@ class Scratch:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which follows the cluster and input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hashed_share(df: DataFrame, most: int, *columns: str) -> DataFrame:
+    """All rows if there are at most ``most``, else about as many, chosen by the hash of ``columns``.
+
+    The number of partitions makes no difference to what is chosen or to its size.
+    """
+    share = most / max(df.count(), 1)
+    return df if share >= 1 else df.where(F.xxhash64(*columns) < int((2 * share - 1) * 2.0**63))
