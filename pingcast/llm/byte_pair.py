@@ -1,10 +1,12 @@
 """Byte-pair encoding as a streaming transducer, and its decoder.
 
-The encoder reads a text in slices and writes token ids once no later
-character can change them. How far it has to look ahead follows from the
-merge list alone (``Merges.lookahead``), so working memory is constant
-however long a text or a single word is. The decoder turns ids back into text
-block by block, holding back only the bytes of an unfinished character.
+The encoder reads every text in slices and writes token ids once no later
+character can change them. Words that are over are merged whole. Of a word that
+still goes on, those tokens are settled that end far enough from what has been
+read. How far follows from the merge list alone (``Merges.lookahead``), so working
+memory is constant however long a text or a single word is. The decoder turns
+ids back into text block by block, holding back only the bytes of an unfinished
+character.
 """
 
 import bisect
@@ -19,23 +21,28 @@ import regex
 from pyspark.sql import DataFrame
 
 from pingcast.llm.batches import map_values
-from pingcast.llm.text import ChunkIds, pre_tokens, read_vocabulary
+from pingcast.llm.text import ChunkIds, each_pre_token, pre_tokens, read_vocabulary
 
 _NONE = 1 << 30
 _WINDOW = 256
 _SLICE = 1 << 16
-_LETTER_END = regex.compile(r"(?r)(?<=\p{L})[^\p{L}]")
+# Longer than any ending like 'll with the characters that decide on it.
+_SHORT = 8
+_SPACES = regex.compile(r"\s+")
+_KINDS = (regex.compile(r"\p{L}+"), regex.compile(r"\p{N}+"), _SPACES, regex.compile(r"[^\s\p{L}\p{N}]+"))
 
 
 class Merges:
     """A merge list: encodes byte strings and knows its sufficient lookahead."""
 
-    def __init__(self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]]):
+    def __init__(self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]], window: int = _WINDOW):
         self.single = [tokens[bytes([b])] for b in range(256)]
         self.rank = {(tokens[a], tokens[b]): n for n, (a, b) in enumerate(merges)}
         self.merged = [tokens[a + b] for a, b in merges]
         self.lookahead = sufficient_lookahead(merges)
         self.size = {i: len(t) for t, i in tokens.items()}
+        # At least one token ends in every window.
+        self.window = max(window, *self.size.values())
         keys = np.array([a << 32 | b for a, b in self.rank], np.int64)
         self._order = keys.argsort().astype(np.int32)
         self._keys = keys[self._order]
@@ -98,19 +105,28 @@ class Merges:
                     ranks[r, c] = self._ranks(ids[r, c], ids[r, c + 1])
         return out
 
-    def stream(self, data: bytes) -> Iterator[list[int]]:
-        """Encode one long word window by window, writing only settled tokens."""
-        start, reach = 0, self.lookahead + _WINDOW
-        while len(data) - start > reach:
-            settled, end = [], 0
+    def settled(self, data: bytes) -> tuple[list[int], bytes]:
+        """The tokens at the front of an unfinished word that no later byte can change, and the bytes after them."""
+        start, out, reach = 0, [], self.lookahead + self.window
+        while len(data) - start >= reach:
+            end = 0
             for token in self.apply(data[start : start + reach]):
-                if end + self.size[token] > _WINDOW:
+                if end + self.size[token] > self.window:
                     break
                 end += self.size[token]
-                settled.append(token)
+                out.append(token)
             start += end
-            yield settled
-        yield self.apply(data[start:])
+        return out, data[start:]
+
+    def word(self, data: bytes) -> bytes:
+        """The ids of a finished word."""
+        ids, rest = self.settled(data)
+        return packed_ids(ids + self.apply(rest))
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -141,9 +157,9 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 class Transducer:
     """Encodes and decodes with one byte-level vocabulary file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, window: int = _WINDOW):
         tokens, merges, special = read_vocabulary(path)
-        self.merges = Merges(tokens, merges)
+        self.merges = Merges(tokens, merges, window)
         self.special = {s: np.array([i], "<u4").tobytes() for s, i in special.items()}
         self.split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else None
         self.longest_special = max(map(len, special), default=0)
@@ -151,12 +167,7 @@ class Transducer:
         self.parts = ChunkIds(self._part)
 
     def _part(self, part: str) -> bytes:
-        out: list[int] = []
-        for word in pre_tokens(part):
-            data = word.encode("utf-8")
-            for ids in [self.merges.apply(data)] if len(data) <= _WINDOW else self.merges.stream(data):
-                out += ids
-        return struct.pack(f"<{len(out)}I", *out)
+        return b"".join(self.merges.word(word.encode("utf-8")) for word in pre_tokens(part))
 
     def learn(self, texts: list[str]) -> None:
         """Encode together what ``texts`` hold between spaces, where it is short and new."""
@@ -169,31 +180,31 @@ class Transducer:
 
     def encode(self, slices: Iterable[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of a text given in slices."""
-        held = ""
+        section = Section(self)
+        for part in self._sections(slices):
+            if part in self.special:
+                yield section.finish()
+                yield self.special[part]
+            elif part:
+                yield section.feed(part)
+        yield section.finish()
+
+    def _sections(self, slices: Iterable[str]) -> Iterator[str]:
+        """The special tokens of a text, each alone, and what lies between them in parts of any size."""
+        if not self.split:
+            yield from slices
+            return
+        rest = ""
         for piece in slices:
-            held += piece
-            if cut := self._settled(held):
-                yield self.encode_whole(held[:cut])
-                held = held[cut:]
-        if held:
-            yield self.encode_whole(held)
-
-    def _settled(self, text: str) -> int:
-        """Where ``text`` can be cut whatever follows it; 0 if nowhere."""
-        end = len(text) - self.longest_special
-        cut = text.rfind(" ", 1, max(end, 1))
-        while cut > 0 and text[cut - 1].isspace():
-            cut = text.rfind(" ", 1, cut)
-        if cut <= 0 and (found := _LETTER_END.search(text, 0, max(end, 0))):
-            cut = found.start()
-        inside = any(s in text[max(0, cut - len(s) + 1) : cut + len(s) - 1] for s in self.special)
-        return 0 if inside else max(cut, 0)
-
-    def encode_whole(self, text: str) -> bytes:
-        """The ids of a text, or of a part of one that can be cut out."""
-        if not self.split or not any(s in text for s in self.special):
-            return self.parts.encode(text)
-        return b"".join(self.special.get(p) or self.parts.encode(p) for p in self.split(text) if p)
+            rest += piece
+            if any(s in rest for s in self.special):
+                *whole, rest = self.split(rest)
+                yield from whole
+            # A special token may have begun.
+            cut = max(0, len(rest) - self.longest_special + 1)
+            yield rest[:cut]
+            rest = rest[cut:]
+        yield rest
 
     def decode(self, ids: bytes) -> Iterator[str]:
         """The text of ``ids``, special tokens included; broken UTF-8 gives U+FFFD."""
@@ -203,6 +214,81 @@ class Transducer:
         yield state.decode(b"", final=True)
 
 
+class Section:
+    """Encodes the text between two special tokens as it comes in.
+
+    ``held`` has characters whose word may still change. Inside a long word
+    ``more`` matches what continues it, and ``word`` has its unsettled bytes.
+    """
+
+    def __init__(self, coder: Transducer):
+        self.coder, self.merges = coder, coder.merges
+        self.held, self.word, self.more = "", b"", None
+
+    def feed(self, text: str) -> bytes:
+        """Take in ``text`` and return the ids that are settled by now."""
+        self.held += text
+        out = self._continue() if self.more else b""
+        if self.more:
+            return out
+        if cut := self._last_start(self.held):
+            out += self.coder.parts.encode(self.held[:cut])
+            self.held = self.held[cut:]
+        if len(self.held) > self.merges.lookahead + self.merges.window:
+            out += self._enter()
+        return out
+
+    def finish(self) -> bytes:
+        """The ids of what is left, as the text ends here. Ready for the next section then."""
+        if self.more:
+            out = self.merges.word(self.word + self.held.encode("utf-8"))
+        else:
+            out = self.coder.parts.encode(self.held) if self.held else b""
+        self.held, self.word, self.more = "", b"", None
+        return out
+
+    @staticmethod
+    def _last_start(text: str) -> int:
+        """Where the last word after a lone space begins, with its space; 0 if there is none."""
+        cut = text.rfind(" ", 1)
+        while cut > 0 and text[cut - 1].isspace():
+            cut = text.rfind(" ", 1, cut)
+        return max(cut, 0)
+
+    def _enter(self) -> bytes:
+        """Encode all words in ``held`` that are over, and begin on the last one if it is long."""
+        out, end = [], 0
+        for word in each_pre_token(self.held):
+            # Two more characters decide on endings like 'll.
+            if word.end() > len(self.held) - 2:
+                break
+            out.append(self.merges.word(word[0].encode("utf-8")))
+            end = word.end()
+        self.held = self.held[end:]
+        if len(self.held) > _SHORT:
+            lead = self.held[0] == " " and not self.held[1].isspace()
+            self.more = next(kind for kind in _KINDS if kind.match(self.held, lead))
+            self.word, self.held = b" " * lead, self.held[lead:]
+            out.append(self._continue())
+        return b"".join(out)
+
+    def _continue(self) -> bytes:
+        """Go on with a long word; its settled ids, or all that are left once it is over."""
+        found = self.more.match(self.held)
+        end = found.end() if found else 0
+        over = end < len(self.held)
+        if self.more is _SPACES:
+            # The last space belongs to what follows, if anything does.
+            end -= 1
+        self.word += self.held[:end].encode("utf-8")
+        self.held = self.held[end:]
+        if over:
+            out, self.word, self.more = self.merges.word(self.word), b"", None
+            return out
+        ids, self.word = self.merges.settled(self.word)
+        return packed_ids(ids)
+
+
 @functools.lru_cache(maxsize=2)
 def transducer(path: str) -> Transducer:
     """The transducer of the vocabulary at ``path``, loaded once in each process."""
@@ -228,7 +314,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         def work(texts):
             texts = [text or "" for text in texts]
             coder.learn(texts)
-            return [[b"".join(coder.encode(_slices(t))) if len(t) > _SLICE else coder.encode_whole(t) for t in texts]]
+            return [[b"".join(coder.encode(_slices(text))) for text in texts]]
 
         return work
 

@@ -110,3 +110,4 @@ def library_ids(path: str) -> ChunkIds:
 
 
 pre_tokens = regex.compile(PRE_TOKEN).findall
+each_pre_token = regex.compile(PRE_TOKEN).finditer

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pingcast.llm.byte_pair import decode_documents, encode_documents, transducer
+from pingcast.llm.byte_pair import Section, Transducer, decode_documents, encode_documents, transducer
 from pingcast.llm.packing import best_fit, pack
 from pingcast.llm.text import library_ids
 
@@ -34,6 +34,28 @@ def test_encoder_equals_library_however_the_text_is_cut(vocabulary, slice_size):
         assert "".join(coder.decode(ids)) == library.decode(want, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("slice_size", [1, 7, 400])
+def test_small_windows_settle_the_same_tokens(vocabulary, slice_size):
+    coder, library, draw = Transducer(vocabulary, window=1), Tokenizer.from_file(vocabulary), random.Random(slice_size)
+    lasting = ["a", "ing", "é", "=", "-", " ", "\n", "\t", "7", "'", "中", "😀", "<|end", "\x1c", "\xa0"]
+    longest = max(coder.merges.size.values())
+    assert coder.merges.window == longest
+    texts = [" " * 900 + "x", "\n" * 700, "\n \n" * 300 + "a", "'" * 600 + "ll" + "'ll" * 300, "x" + " =" * 500 + "=" * 3000, "a\n" * 800]
+    texts += ["".join(draw.choice(lasting) * draw.choice([1, 2, 30, 900]) for _ in range(8)) for _ in range(40)]
+    for text in texts:
+        ids = b"".join(coder.encode(text[k : k + slice_size] for k in range(0, len(text), slice_size)))
+        assert unpacked(ids) == library.encode(text, add_special_tokens=False).ids, text[:80]
+
+
+def test_memory_does_not_grow_with_the_text(vocabulary):
+    section, most = Section(transducer(vocabulary)), 0
+    words = (part for k in range(1500) for part in ("the first and " * 5000, "qwertz" * 20, "=-" * 100, "\n" * 40))
+    for part in words:
+        section.feed(part)
+        most = max(most, len(section.held) + len(section.word))
+    assert most < 2 * (section.merges.lookahead + section.merges.window) + 100
+
+
 def test_documents_round_trip(odd_docs, odd_rows, no_docs, vocabulary):
     rows = decode_documents(encode_documents(odd_docs, vocabulary), vocabulary).collect()
     assert Counter((r.doc_id, r.text) for r in rows) == Counter((i, t or "") for i, t in odd_rows)
