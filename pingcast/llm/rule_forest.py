@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingcast.llm.batches import map_values
-from pingcast.llm.storage import Scratch
+from pingcast.llm.storage import Scratch, hashed_share
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -160,7 +160,9 @@ def judge_quality(
     names = stats.columns[1:]
     failed = (F.col("n_words") < limits.least_words) | (100 * F.col("n_repeat_words") > limits.most_repeated * F.col("n_words"))
     good = stats.where(~failed).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = good.orderBy(F.xxhash64("doc_id"), *names).limit(sample_rows).select(*names).toPandas()
+    # Only a few more than needed are sorted, so that each partition sends its share and not a full sample.
+    few = hashed_share(good, sample_rows + sample_rows // 10, "doc_id")
+    sample = few.orderBy(F.xxhash64("doc_id"), *names).limit(sample_rows).select(*names).toPandas()
     forest = IsolationForest(with_background(features(sample.to_numpy(np.float64)))) if len(sample) > 1 else None
 
     def scored(df: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pingcast.llm.passage_attention import Network, encode_passages, score_quality
 from pingcast.llm.rule_forest import IsolationForest, features, judge_quality, repeated_words, rule_counts, score_limit
+from pingcast.llm.storage import hashed_share
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,3 +100,13 @@ def test_odd_rows(odd_docs, odd_rows, no_docs, spark):
     none = labels.limit(0)
     assert judge_quality(no_docs, none).count() == score_quality(no_docs, none).count() == 0
     assert {r.score for r in score_quality(odd_docs, none).collect()} == {1.0}
+
+
+def test_share_has_the_smallest_hashes_however_rows_are_spread(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    first = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(900).collect()]
+    for parts in (2, 20):
+        share = hashed_share(rows.repartition(parts), 1000, "doc_id")
+        assert 900 <= share.count() <= 1100
+        assert [r.doc_id for r in share.orderBy(F.xxhash64("doc_id")).limit(900).collect()] == first
+    assert hashed_share(rows, 20_000, "doc_id").count() == 20_000
