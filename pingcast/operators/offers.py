@@ -62,21 +62,12 @@ def campaign_details(campaigns: DataFrame, *keep: Column) -> DataFrame:
     )
 
 
-def to_offers(
-    pairs: DataFrame,
-    campaigns: DataFrame,
-    prefix_len: int = 6,
-    as_of=None,
-    expire: bool = False,
-) -> DataFrame:
-    """One offer per client-id prefix and campaign, with the offer columns.
+def first_matches(pairs: DataFrame, prefix_len: int = 6, expire: bool = False) -> DataFrame:
+    """One matching pair per client-id prefix and campaign: ``client_id, adv_campaign_id, timestamp, distance``.
 
-    Clients sharing a prefix share one offer. Batch: the offer carries the
-    matching pair with the earliest event time, then the smallest distance.
+    Batch: the pair with the earliest event time, then the smallest distance.
     Stream: the first pair to arrive; the key's state lives for the life of
     the query, or until the watermark passes it with ``expire``.
-    ``created_at`` is ``as_of``, or the processing time of the query or
-    micro-batch.
     """
     keyed = pairs.select(
         id_prefix(F.col("client_id"), prefix_len).alias("client_id"),
@@ -84,14 +75,30 @@ def to_offers(
         "timestamp",
         "distance",
     )
-    firsts = first_per_key(
+    return first_per_key(
         keyed,
         ["client_id", "adv_campaign_id"],
         order_by=[F.col("timestamp"), F.col("distance")],
         expire=expire,
     )
+
+
+def to_offers(
+    pairs: DataFrame,
+    campaigns: DataFrame,
+    prefix_len: int = 6,
+    as_of=None,
+    expire: bool = False,
+) -> DataFrame:
+    """One offer per client-id prefix and campaign, with the offer columns.
+
+    Clients sharing a prefix share one offer, which carries the pair that
+    ``first_matches`` picks.
+    ``created_at`` is ``as_of``, or the processing time of the query or
+    micro-batch.
+    """
     details = campaign_details(campaigns)
-    offers = firsts.join(details, "adv_campaign_id", "inner").withColumn("created_at", now(as_of))
+    offers = first_matches(pairs, prefix_len, expire).join(details, "adv_campaign_id", "inner").withColumn("created_at", now(as_of))
     return offers.select(*OFFER_COLUMNS)
 
 
