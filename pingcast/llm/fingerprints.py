@@ -60,10 +60,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     stretch = F.pandas_udf(lambda places: pd.Series(cuts.searchsorted(places).astype(np.int32)), "int")
     placed = rows.withColumn("part", stretch("place"))
     firsts = sorted(placed.groupBy("part").agg(F.min("place").alias("first")).collect())
-    lenders = dict(zip([r["first"] for r in firsts], [r["part"] for r in firsts[-1:] + firsts[:-1]]))
-    borrower = F.create_map(*[F.lit(v) for pair in lenders.items() for v in pair]) if lenders else F.create_map(F.lit(0), F.lit(0))
-    heads = rows.where(F.col("place").isin(list(lenders))).groupBy("place").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
-    borrowed = heads.select(borrower[F.col("place")].alias("part"), F.lit(True).alias("borrowed"), "doc_id", "text")
+    lent = [(own["first"], before["part"]) for own, before in zip(firsts, firsts[-1:] + firsts[:-1])]
+    # At most one row for each stretch, so this side is always small.
+    heads = rows.join(F.broadcast(docs.sparkSession.createDataFrame(lent, "place long, part int")), "place")
+    borrowed = heads.groupBy("part").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text")).select(
+        "part", F.lit(True).alias("borrowed"), "doc_id", "text"
+    )
     own = placed.select("part", F.lit(False).alias("borrowed"), "doc_id", "text")
     return own.union(borrowed).repartition(parts, "part").sortWithinPartitions("part", "borrowed", "doc_id", "text")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 #: For each byte value, its eight bits spread over the eight bytes of a number.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_VOTERS = 8192
 
 
 def shingle_hashes(text: str, width: int, seed: int = 42) -> np.ndarray:
@@ -39,11 +40,16 @@ def majority(hashes: np.ndarray) -> int:
 
 
 def weighted_majority(hashes: np.ndarray, weights: np.ndarray) -> int:
-    """As ``majority``, each hash voting with its weight."""
-    if not len(hashes):
-        return 0
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    return int(_BITS[2 * (weights.astype(np.float32) @ bits) > weights.sum()].sum(dtype=np.uint64))
+    """As ``majority``, each hash voting with its weight, to the nearest 64th.
+
+    Whole 64ths of a few thousand hashes add up exactly in 32-bit floats, so
+    ties are seen as such, and memory stays level however many hashes there are.
+    """
+    shares, votes = np.rint(64 * weights).astype(np.float32), np.zeros(64)
+    for at in range(0, len(hashes), _VOTERS):
+        bits = np.unpackbits(hashes[at : at + _VOTERS].view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes += shares[at : at + _VOTERS] @ bits
+    return int(_BITS[2 * votes > shares.sum(dtype=np.float64)].sum(dtype=np.uint64))
 
 
 def signed(value: int) -> int:

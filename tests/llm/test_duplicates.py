@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
 from pingcast.llm import covering, fingerprints, repeats
 from pingcast.llm.components import components
 from pingcast.llm.repeats import remove_repeats
-from pingcast.llm.signatures import signed
+from pingcast.llm.signatures import signed, weighted_majority
 from pingcast.llm.storage import Scratch
 
 
@@ -129,6 +130,32 @@ def test_edited_texts_borrow_from_the_next(spark, odd_docs, odd_rows, no_docs):
     assert fingerprints.edited_fingerprints(no_docs).count() == 0
 
 
+def test_the_order_of_texts_is_planned_alike_at_every_width(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "string(id) as text")
+    width, sizes = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (4, 80):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            ordered = fingerprints.with_next(docs)
+            sizes.append(len(ordered._jdf.queryExecution().optimizedPlan().toString()))
+            assert ordered.where("not borrowed").count() == 3000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 7])
+def test_weighted_votes(count):
+    draw = np.random.default_rng(count)
+    hashes = draw.integers(0, 2**63, 20_001, dtype=np.uint64)
+    tied = np.concatenate([hashes, ~hashes])
+    assert weighted_majority(tied, np.full(len(tied), 1 + np.log(count))) == 0
+    weights = draw.integers(1, 9, len(hashes))
+    votes = [int(weights[(hashes >> np.uint64(bit)) & np.uint64(1) == 1].sum()) for bit in range(64)]
+    assert weighted_majority(hashes, weights) == sum(1 << bit for bit, n in enumerate(votes) if 2 * n > weights.sum())
+    assert weighted_majority(hashes[:0], weights[:0]) == 0
+
+
 def test_near_counts_equal_brute_force(spark):
     draw = random.Random(8)
     values = {signed(c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4)))) for c in [draw.getrandbits(64) for _ in range(15)] for _ in range(20)}
