@@ -86,7 +86,8 @@ def fingerprint_links(prints: DataFrame, radius: int, bucket_limit: int) -> Data
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
     pairs = buckets.where((F.col("size") == 2) & (distance(F.col("low"), F.col("high")) <= radius)).select("low", "high")
-    members = tables.join(buckets.where("size > 2").select("table", "key", "size"), ["table", "key"])
+    # Spark takes the rows of an exploded array for one, so it would send far too large tables to every task.
+    members = tables.join(buckets.where("size > 2").select("table", "key", "size").hint("merge"), ["table", "key"])
     usual = members.where(F.col("size") <= bucket_limit).select("table", "key", "value")
     placed = usual.repartition(shuffle_width(prints.sparkSession), "table", "key").sortWithinPartitions("table", "key", "value")
     forests = placed.mapInArrow(_forests(radius), "low long, high long")
@@ -142,7 +143,7 @@ def _crowded_links(members: DataFrame, masks: list[int], radius: int) -> DataFra
     table = members.sparkSession.createDataFrame(pd.DataFrame(flips, columns=["table", "flip", "off"]), "table int, flip long, off int")
     points = members.join(F.broadcast(table), "table").select("table", "value", F.col("value").bitwiseXOR(F.col("flip")).alias("point"), "off")
     centres = points.where(F.col("off") <= radius // 2).groupBy("table", "point").agg(F.min("value").alias("low"))
-    return points.join(centres, ["table", "point"]).where("low != value").select("low", F.col("value").alias("high")).distinct()
+    return points.join(centres.hint("merge"), ["table", "point"]).where("low != value").select("low", F.col("value").alias("high")).distinct()
 
 
 def _flips(mask: int, most: int) -> list[int]:
