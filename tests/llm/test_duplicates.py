@@ -58,6 +58,14 @@ def test_links_connect_what_all_pairs_would(spark, radius, bucket_limit):
     assert {v: found.get(v, v) for v in values} == want
 
 
+def test_tables_of_masked_fingerprints_are_shuffled(spark, capsys):
+    values = Scratch(spark, "test").keep(spark.range(50).toDF("value"), "values")
+    covering.fingerprint_links(values, radius=4, bucket_limit=20_000).explain()
+    plan = capsys.readouterr().out
+    # Only the list of bits to flip, whose length is fixed, goes to every task; it is read twice.
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 4
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(3).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (5, 5)], "a long, b long")
