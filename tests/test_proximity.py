@@ -63,3 +63,13 @@ def test_default_plan_has_no_cartesian_product_or_python(spark, data_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_copied_sites_are_never_broadcast(spark, tmp_path, capsys):
+    """Spark takes the copies of a site for one row, so its estimate would allow it."""
+    spark.range(20).selectExpr("id AS sid", "id * 1.0D AS point_lat", "id * 1.0D AS point_lon").write.parquet(f"{tmp_path}/sites")
+    points = spark.range(20).selectExpr("id AS pid", "id * 1.0D AS lat", "id * 1.0D AS lon")
+    pairs = proximity_join(points, spark.read.parquet(f"{tmp_path}/sites"))
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted((r.pid, r.sid, r.distance) for r in pairs.collect()) == [(n, n, 0) for n in range(20)]
