@@ -15,16 +15,17 @@ copy's label says how it was made, and the trees see only the result.
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingcast.llm.batches import map_values, replace_text
-from pingcast.llm.storage import Scratch, hashed_share
+from pingcast.llm.storage import Scratch
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -64,6 +65,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _BEFORE = 30
 _BINS = 64
 _STEPS = 1000
+_UNIT = 1e6
 
 
 class Span(NamedTuple):
@@ -202,52 +204,155 @@ def span_features(text: str, span: Span) -> list[int]:
     return [min(int(v), _BINS - 1) for v in values]
 
 
-class BoostedTrees:
-    """Gradient-boosted trees on small whole numbers, for two classes. Each row counts ``times`` times."""
-
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, times: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3):
-        good = (labels * times).sum()
-        self.base = float(np.log((good + 1) / (times.sum() - good + 1)))
-        self.trees, self.depth, self.rate = [], depth, rate
-        margin = np.full(len(rows), self.base)
-        for _ in range(trees):
-            chance = 1 / (1 + np.exp(-margin))
-            tree = self._grow(rows, times * (labels - chance), times * chance * (1 - chance))
-            self.trees.append(tree)
-            margin += rate * self._values(tree, rows)
-
-    def _grow(self, rows: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Splits and leaves in heap order."""
-        leaves = 1 << self.depth
-        feature, split, value = np.zeros(2 * leaves, np.int64), np.full(2 * leaves, _BINS), np.zeros(2 * leaves)
-        inside = {1: np.arange(len(rows))}
-        for node in range(1, 2 * leaves):
-            own = inside.pop(node)
-            total, weight = slope[own].sum(), bend[own].sum()
-            value[node] = total / (weight + 1)
-            if node >= leaves:
-                continue
-            best = 1e-6
-            for f in range(rows.shape[1] if len(own) > 1 else 0):
-                left = np.bincount(rows[own, f], slope[own], _BINS).cumsum()
-                left_weight = np.bincount(rows[own, f], bend[own], _BINS).cumsum()
-                gain = left**2 / (left_weight + 1) + (total - left) ** 2 / (weight - left_weight + 1) - total**2 / (weight + 1)
-                if gain.max() > best:
-                    best, feature[node], split[node] = gain.max(), f, gain.argmax()
-            low = rows[own, feature[node]] <= split[node]
-            inside[2 * node], inside[2 * node + 1] = own[low], own[~low]
-        return feature, split, value
-
-    def _values(self, tree: tuple[np.ndarray, ...], rows: np.ndarray) -> np.ndarray:
-        feature, split, value = tree
+class Part(NamedTuple):
+    """Training rows, how often each occurs, and what the trees so far make of them."""
+
+    rows: np.ndarray
+    labels: np.ndarray
+    times: np.ndarray
+    margin: np.ndarray
+
+    def weights(self) -> np.ndarray:
+        """Rows count by the logarithm of their number, so that rare writings are learnt beside common ones."""
+        return 10 * (1 + np.log(self.times))
+
+    def raised(self, base: np.ndarray) -> "Part":
+        return self._replace(margin=base[self.rows[:, 0]])
+
+    def after(self, tree: "Tree", depth: int, rate: float) -> "Part":
+        kind = self.rows[:, 0]
+        return self._replace(margin=self.margin + rate * tree.value[kind, tree.nodes(self.rows, kind, depth)])
+
+    def classes(self) -> np.ndarray:
+        """The weight of both labels for each kind."""
+        return np.bincount(2 * self.rows[:, 0].astype(np.int64) + self.labels, _whole(self.weights()), 2 * len(KINDS)).reshape(-1, 2)
+
+    def histograms(self, tree: "Tree", level: int) -> np.ndarray:
+        """Sums of slope and curvature of the loss by feature, kind, node of the level and value."""
+        kind, chance = self.rows[:, 0], 1 / (1 + np.exp(-self.margin))
+        cell = (tree.nodes(self.rows, kind, level) + (kind.astype(np.int64) - 1) * (1 << level)) * _BINS
+        sums = [_whole(self.weights() * s) for s in (self.labels - chance, chance * (1 - chance))]
+        size = len(KINDS) * _BINS << level
+        found = [[np.bincount(cell + values, s, size) for values in self.rows.T] for s in sums]
+        return np.array(found).reshape(2, self.rows.shape[1], len(KINDS), 1 << level, _BINS)
+
+    def scores(self) -> np.ndarray:
+        """How many rows there are by kind, score in thousandths and label."""
+        step = (_STEPS / (1 + np.exp(-self.margin))).astype(np.int64)
+        place = (self.rows[:, 0] * np.int64(_STEPS + 1) + step) * 2 + self.labels
+        return np.bincount(place, self.times, 2 * len(KINDS) * (_STEPS + 1)).reshape(len(KINDS), -1, 2)
+
+
+def _whole(values: np.ndarray) -> np.ndarray:
+    """Values in whole millionths. These add up exactly, so that sums are the same in any order and grouping."""
+    return np.rint(_UNIT * values)
+
+
+class Tree(NamedTuple):
+    """A tree for each kind; splits and leaves in heap order."""
+
+    feature: np.ndarray
+    split: np.ndarray
+    value: np.ndarray
+
+    def nodes(self, rows: np.ndarray, kind: np.ndarray, level: int) -> np.ndarray:
+        """The node of the level that each row reaches."""
         node, each = np.ones(len(rows), np.int64), np.arange(len(rows))
-        for _ in range(self.depth):
-            node = 2 * node + (rows[each, feature[node]] > split[node])
-        return value[node]
+        for _ in range(level):
+            node = 2 * node + (rows[each, self.feature[kind, node]] > self.split[kind, node])
+        return node
+
+
+class Held:
+    """Training rows in this process."""
+
+    def __init__(self, part: Part):
+        self.part = part
+
+    def total(self, work: Callable[[Part], np.ndarray]) -> np.ndarray:
+        return work(self.part)
+
+    def changed(self, step: Callable[[Part], Part]) -> "Held":
+        return Held(step(self.part))
+
+    def close(self) -> None:
+        pass
+
+
+class Spread:
+    """Training rows that stay on the executors; only sums leave them."""
+
+    def __init__(self, parts: RDD, before: RDD | None = None):
+        self.parts, self.before = parts.persist(StorageLevel.MEMORY_AND_DISK), before
+
+    def total(self, work: Callable[[Part], np.ndarray]) -> np.ndarray:
+        out = self.parts.map(work).treeReduce(np.add)
+        if self.before:
+            self.before.unpersist()
+            self.before = None
+        return out
+
+    def changed(self, step: Callable[[Part], Part]) -> "Spread":
+        return Spread(self.parts.map(step), self.parts)
+
+    def close(self) -> None:
+        self.parts.unpersist()
+
+
+class BoostedTrees(NamedTuple):
+    """Gradient-boosted trees on small whole numbers, for two classes."""
+
+    base: float
+    trees: list[tuple[np.ndarray, ...]]
+    depth: int
+    rate: float
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The chance, 0 to 1, that each row is of the first class."""
-        return 1 / (1 + np.exp(-self.base - self.rate * sum(self._values(tree, rows) for tree in self.trees)))
+        margin, each = np.full(len(rows), self.base), np.arange(len(rows))
+        for feature, split, value in self.trees:
+            node = np.ones(len(rows), np.int64)
+            for _ in range(self.depth):
+                node = 2 * node + (rows[each, feature[node]] > split[node])
+            margin += self.rate * value[node]
+        return 1 / (1 + np.exp(-margin))
+
+
+def boost(data: Held | Spread, trees: int = 60, depth: int = 5, rate: float = 0.3) -> tuple[list[BoostedTrees], np.ndarray]:
+    """Trees for each kind, learnt from all rows, and the rows' number by kind, score in thousandths and label.
+
+    Each level of a tree takes one pass over the rows, for all kinds at once.
+    """
+    bad, good = data.total(Part.classes).T / _UNIT
+    base, grown = np.log((good + 1) / (bad + 1)), []
+    data = data.changed(lambda part: part.raised(base))
+    for _ in range(trees):
+        shape = (len(KINDS), 2 << depth)
+        tree = Tree(np.zeros(shape, np.int64), np.full(shape, _BINS), np.zeros(shape))
+        for level in range(depth):
+            _split(tree, level, data.total(lambda part: part.histograms(tree, level)) / _UNIT)
+        grown.append(tree)
+        data = data.changed(lambda part, tree=tree: part.after(tree, depth, rate))
+    scores = data.total(Part.scores)
+    data.close()
+    return [BoostedTrees(base[k], [(t.feature[k], t.split[k], t.value[k]) for t in grown], depth, rate) for k in range(len(KINDS))], scores
+
+
+def _split(tree: Tree, level: int, sums: np.ndarray) -> None:
+    """Give each node of a level its best split, and its children their values."""
+    left, left_weight = sums.cumsum(axis=-1)
+    total, weight = left[..., -1:], left_weight[..., -1:]
+    gain = left**2 / (left_weight + 1) + (total - left) ** 2 / (weight - left_weight + 1) - total**2 / (weight + 1)
+    for kind, place in np.ndindex(len(KINDS), 1 << level):
+        node, own = (1 << level) + place, gain[:, kind, place]
+        feature, split = np.unravel_index(own.argmax(), own.shape)
+        if own[feature, split] > 1e-6:
+            tree.feature[kind, node], tree.split[kind, node] = feature, split
+        else:
+            feature, split = 0, _BINS - 1
+        low, low_weight = left[feature, kind, place, split], left_weight[feature, kind, place, split]
+        tree.value[kind, 2 * node] = low / (low_weight + 1)
+        tree.value[kind, 2 * node + 1] = (total[0, kind, place, 0] - low) / (weight[0, kind, place, 0] - low_weight + 1)
 
 
 class Detector(NamedTuple):
@@ -378,31 +483,49 @@ def _examined(docs: DataFrame) -> DataFrame:
     return map_values(docs, "text", new, lambda: lambda texts: list(zip(*map(examine, texts))))
 
 
+def _part(features: np.ndarray, labels: np.ndarray, times: np.ndarray) -> Part:
+    return Part(features.astype(np.uint8), labels.astype(np.int64), times.astype(np.int64), np.zeros(len(labels)))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch as one row of bytes."""
+    for batch in batches:
+        features, labels, times = (batch.column(name) for name in ("features", "label", "times"))
+        columns = [features.flatten().to_numpy(False).astype(np.uint8), labels.to_numpy().astype(np.uint8), times.to_numpy().astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["features", "labels", "times"])
+
+
+def _unpacked(rows: Iterable[tuple]) -> Iterator[Part]:
+    """All rows of a partition together."""
+    columns = [np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*rows), (np.uint8, np.uint8, np.int64))]
+    if columns and len(columns[1]):
+        yield _part(columns[0].reshape(len(columns[1]), -1), *columns[1:])
+
+
+def _training_data(distinct: DataFrame, most_rows: int) -> Held | Spread:
+    """The rows of ``distinct`` and those of made-up examples, here if there are at most ``most_rows``, else on the executors."""
+    examples = _training_rows(_EXAMPLES, formatted_spans(_EXAMPLES), [])
+    labels, features = zip(*examples)
+    own = _part(np.array(features), np.array(labels), np.array(list(examples.values())))
+    count = distinct.count()
+    if count > most_rows:
+        packed = distinct.repartition(-(-count // most_rows)).mapInArrow(_packed, "features binary, labels binary, times binary")
+        return Spread(packed.rdd.mapPartitions(_unpacked).union(distinct.sparkSession.sparkContext.parallelize([own], 1)))
+    known = distinct.toArrow()
+    rows = known["features"].combine_chunks().flatten().to_numpy().reshape(-1, own.rows.shape[1])
+    here = _part(rows, known["label"].to_numpy(), known["times"].to_numpy())
+    return Held(Part(*map(np.concatenate, zip(here, own))))
+
+
 def _fit(found: DataFrame, precision: float, most_rows: int) -> Detector:
-    """Learn from the distinct training rows of all texts, of which at most about ``most_rows`` leave the executors."""
+    """Learn from the distinct training rows of all texts; more than ``most_rows`` stay on the executors."""
     distinct = Scratch(found.sparkSession, "private-data").keep(
         found.select(F.inline("known")).groupBy("features", "label").agg(F.sum("times").alias("times")), "distinct"
     )
-    known = hashed_share(distinct, most_rows, "features", "label").toArrow()
-    examples = _training_rows(_EXAMPLES, formatted_spans(_EXAMPLES), [])
-    more, own = zip(*examples)
-    rows = np.concatenate([known["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(own[0])), own])
-    labels = np.concatenate([known["label"].to_numpy(), more])
-    times = np.concatenate([known["times"].to_numpy(), list(examples.values())])
-    order = np.lexsort((labels, *rows.T))
-    rows, labels, times = rows[order], labels[order], times[order]
-    detector = Detector([], [])
-    for kind in range(len(KINDS)):
-        own = rows[:, 0] == kind
-        # Rows count by the logarithm of their number, so that rare writings are learnt beside common ones.
-        trees = BoostedTrees(rows[own], labels[own], 10 * (1 + np.log(times[own])))
-        # With every score listed, a limit can lie well below the lowest score of known data, down to what must stay out.
-        counts = Counter({(step, 1): 0 for step in range(_STEPS)})
-        for step, label, count in zip((trees.score(rows[own]) * _STEPS).astype(int).tolist(), labels[own].tolist(), times[own].tolist()):
-            counts[step, label] += count
-        detector.trees.append(trees)
-        detector.limits.append(max(0.5, calibrated_limit(counts, precision)))
-    return detector
+    trees, scores = boost(_training_data(distinct, most_rows))
+    # With every score listed, a limit can lie well below the lowest score of known data, down to what must stay out.
+    counts = [{(step, label): int(n) for (step, label), n in np.ndenumerate(own)} for own in scores]
+    return Detector(trees, [max(0.5, calibrated_limit(own, precision)) for own in counts])
 
 
 def calibrated_limit(counts: dict[tuple[int, int], int], precision: float) -> float:
@@ -425,7 +548,7 @@ def find_private_data(docs: DataFrame, precision: float = 0.995, most_rows: int
 
     Both are arrays of ``kind, start, end``, counted in characters, by kind and start; ``kind``
     is a place in ``KINDS``. ``base`` has the spans in a fixed format, ``spans`` these and those that
-    the trees add. The trees learn from all texts, from about ``most_rows`` distinct rows of features at most.
+    the trees add. The trees learn from the features of all texts; if these have more than ``most_rows`` distinct rows, on the executors.
 
     ``docs`` needs ``doc_id`` and ``text``. Every row gives one row. A null text counts as empty.
     """

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pingcast.llm.private_data import (
-    KINDS, Covered, Span, _fit, _training_rows, calibrated_limit, copies, find_private_data, formatted_spans, luhn_valid, outermost, redacted_text, span_features,
+    KINDS, Covered, Span, _examined, _fit, _training_rows, calibrated_limit, copies, find_private_data, formatted_spans, luhn_valid, outermost, redacted_text, span_features,
 )
 from tests.llm.conftest import prose
 
@@ -143,6 +143,15 @@ def test_format_and_context_decide(spark):
     assert score("Please call 2025550143 now", "2025550143") > 0.5 > score("Your order 2025550143 is here", "2025550143")
 
 
+def test_all_rows_teach_the_trees_wherever_they_lie(spark):
+    rows = [(k, f"{prose(k, 5)} {CARDS[k % 2]} {prose(k + 900, 2)} +1 (555) 010-00{k % 90 + 10}, a.{k}@example.com") for k in range(40)]
+    known = _examined(spark.createDataFrame(rows, "doc_id long, text string")).select("known")
+    here, spread = _fit(known, 0.995, 1_000_000), _fit(known, 0.995, 400)
+    assert here.limits == spread.limits
+    for one, other in zip(here.trees, spread.trees):
+        assert one.base == other.base and np.array_equal(one.trees, other.trees)
+
+
 def test_limit_keeps_precision():
     assert calibrated_limit({(900, 1): 99, (500, 0): 1, (400, 1): 50, (100, 0): 80}, 0.99) == 0.4
     assert calibrated_limit({}, 0.99) == 1.0
