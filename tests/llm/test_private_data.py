@@ -152,6 +152,12 @@ def test_all_rows_teach_the_trees_wherever_they_lie(spark):
         assert one.base == other.base and np.array_equal(one.trees, other.trees)
 
 
+def test_redaction_is_the_same_when_rows_stay_on_the_executors(spark):
+    rows = [(k, f"{prose(k, 5)} {CARDS[k % 2]} {CARDS[0]} {prose(k, 2)} call 555-010-00{k % 90 + 10}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(redacted_text(docs, most_rows=200).collect()) == set(redacted_text(docs).collect())
+
+
 def test_limit_keeps_precision():
     assert calibrated_limit({(900, 1): 99, (500, 0): 1, (400, 1): 50, (100, 0): 80}, 0.99) == 0.4
     assert calibrated_limit({}, 0.99) == 1.0
