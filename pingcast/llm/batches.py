@@ -58,6 +58,8 @@ def map_values(df: DataFrame, column: str, new: str, setup: Callable[[], Work],
                 values = work(part.column(column).to_pylist())
                 arrays = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(k) for k in keep] + arrays, names)
+        # The process waits for its next task beside the executor, which needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return narrow.mapInArrow(run, schema)
 

@@ -94,11 +94,7 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, byte
 
 
 @functools.lru_cache(maxsize=2)
-def library_ids(path: str) -> ChunkIds:
-    """Token ids of the vocabulary at ``path``, with tiktoken encoding new parts.
-
-    Every process loads a vocabulary once.
-    """
+def _library_encoder(path: str) -> Callable[[str], bytes]:
     tokens, _, special = read_vocabulary(path)
     encoding = tiktoken.Encoding("file", pat_str=PRE_TOKEN, mergeable_ranks=tokens, special_tokens=special)
 
@@ -106,7 +102,16 @@ def library_ids(path: str) -> ChunkIds:
         ids = encoding.encode(part, allowed_special="all") if any(s in part for s in special) else encoding.encode_ordinary(part)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return ChunkIds(encode_part)
+    return encode_part
+
+
+def library_ids(path: str) -> ChunkIds:
+    """Token ids of the vocabulary at ``path``, with tiktoken encoding new parts.
+
+    Every process loads a vocabulary once. The parts seen go with the result,
+    so that an idle process does not hold them.
+    """
+    return ChunkIds(_library_encoder(path))
 
 
 pre_tokens = regex.compile(PRE_TOKEN).findall

@@ -47,6 +47,12 @@ def test_small_windows_settle_the_same_tokens(vocabulary, slice_size):
         assert unpacked(ids) == library.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_parts_seen_go_with_the_task(vocabulary):
+    first = library_ids(vocabulary)
+    first.encode("two words and more")
+    assert len(first) == 3 and not library_ids(vocabulary)
+
+
 def test_memory_does_not_grow_with_the_text(vocabulary):
     section, most = Section(transducer(vocabulary)), 0
     words = (part for k in range(1500) for part in ("the first and " * 5000, "qwertz" * 20, "=-" * 100, "\n" * 40))
