@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from pingcast.operators import nearest
 from pingcast.operators.areas import busy_areas
 from pingcast.operators.nearest import nearest_sites
 from pingcast.plans import batch
@@ -40,6 +41,25 @@ def test_nearest_sites_at_any_distance(spark, sites_count, k):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_far_points_are_compared_with_few_sites_of_a_city(spark, monkeypatch):
+    draw = random.Random(6)
+    city = [(i, 48 + draw.gauss(0, 0.05), 11 + draw.gauss(0, 0.05)) for i in range(3000)] + [(5000 + i, 48.0, 11.0) for i in range(50)]
+    points = [(f"p{i}", 48 + draw.uniform(-3, 3), 11 + draw.uniform(-3, 3)) for i in range(100)] + [("centre", 48.0, 11.0)]
+    compared, searched = [], nearest._searched
+    monkeypatch.setattr(nearest, "_searched", lambda asking, *more: compared.append(asking.count()) or searched(asking, *more))
+    found = nearest_sites(
+        spark.createDataFrame(points, "key string, lat double, lon double"),
+        spark.createDataFrame(city, "site long, point_lat double, point_lon double"), 5, block_sites=50,
+    )
+    want = {
+        (key, rank + 1, site, d)
+        for key, lat, lon in points
+        for rank, (d, site) in enumerate(sorted((metres(lat, lon, a, b), s) for s, a, b in city)[:5])
+    }
+    assert {tuple(r) for r in found.collect()} == want
+    assert sum(compared) < 8 * len(points)
+
+
 def test_busy_areas_equal_a_flood_fill(spark):
     draw = random.Random(3)
     cells = {(10, x if x < 23040 else x - 46080) for x in range(23000, 23090)}  # a chain across the 180th meridian
