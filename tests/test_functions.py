@@ -114,3 +114,14 @@ def test_broken_json_is_no_object(spark, text):
     schema = T.StructType([T.StructField("k", T.StringType())])
     row = spark.createDataFrame([(text,)], "v string").select(parse_json(F.col("v"), schema).alias("p"), is_json_object(F.col("v")).alias("o")).first()
     assert row.p is None and not row.o
+
+
+def test_flat_objects_are_parsed_like_all_others(spark):
+    # Payloads made up for the test; the second of each pair has white space at its end.
+    texts = ['{"k":"a","n":1}', '{"k":"}","n":1}', '{"k":{"z":1},"n":1}', '{"k":"a","n":"1"}', '{"k":"a","n":NaN}', '{"k":"a","k":"b"}',
+             "{}", '{"k":"a}', '{"k":"a",}', '{"k":"é}', '{"n":1e999}', '{"k":"a" "n":1}', '{"n":1.5,"k":{"z":1}', "}", "{"]
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.DoubleType())])
+    df = spark.createDataFrame([(text, text + " ") for text in texts], "flat string, spaced string")
+    rows = df.select("flat", *[parse_json(F.col(c), schema).alias(f"{c}_parsed") for c in df.columns]).collect()
+    assert [(r.flat, r.flat_parsed) for r in rows] == [(r.flat, r.spaced_parsed) for r in rows]
+    assert rows[0].flat_parsed == ("a", 1.0) and rows[6].flat_parsed == (None, None) and rows[7].flat_parsed is None
