@@ -12,7 +12,9 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has two columns of node numbers, in any order, repeats allowed.
     Each round hangs all larger neighbours of a node onto its smallest one,
     then does the same among the smaller ones. The links so turn into stars
-    after a number of rounds that grows with the logarithm of the graph.
+    after a number of rounds that grows with the logarithm of the graph. All
+    joins shuffle: links grow with the input, and a broadcast would take them
+    through the driver.
     """
     left, right = map(F.col, links.columns)
     stars = scratch.keep(
@@ -38,7 +40,7 @@ def _large_star(stars: DataFrame) -> DataFrame:
     both = stars.union(stars.select(F.col("root"), F.col("node"))).toDF("node", "other")
     lowest = both.groupBy("node").agg(F.min("other").alias("low"))
     return (
-        both.join(lowest, "node")
+        both.join(lowest.hint("merge"), "node")
         .where("other > node")
         .select(F.col("other").alias("node"), F.least("low", "node").alias("root"))
         .distinct()
@@ -47,5 +49,5 @@ def _large_star(stars: DataFrame) -> DataFrame:
 
 def _small_star(stars: DataFrame) -> DataFrame:
     lowest = stars.groupBy("node").agg(F.min("root").alias("low"))
-    moved = stars.join(lowest, "node").where("root != low").select(F.col("root"), F.col("low"))
+    moved = stars.join(lowest.hint("merge"), "node").where("root != low").select(F.col("root"), F.col("low"))
     return lowest.union(moved).toDF("node", "root").distinct()

@@ -54,12 +54,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, radius: int = 3, bucket_lim
     prints = scratch.keep(map_values(docs, "text", "fingerprint long", setup), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(fingerprint_links(classes.select("fingerprint"), radius, bucket_limit), scratch)
-    grouped = classes.join(roots, classes.fingerprint == roots.node, "left").select(
+    # These tables grow with the documents, so none of them may go through the driver as a broadcast.
+    grouped = classes.join(roots.hint("merge"), classes.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     named = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = grouped.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", hex_text(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    of_print = grouped.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(of_print.hint("merge"), "fingerprint").select("doc_id", hex_text(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, radius: int = 3) -> DataFrame:

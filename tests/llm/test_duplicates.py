@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from pingcast.llm import covering, fingerprints, repeats
-from pingcast.llm.components import components
+from pingcast.llm.components import _large_star, _small_star, components
 from pingcast.llm.repeats import remove_repeats
 from pingcast.llm.signatures import signed, weighted_majority
 from pingcast.llm.storage import Scratch
@@ -66,6 +66,14 @@ def test_tables_of_masked_fingerprints_are_shuffled(spark, capsys):
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 4
 
 
+def test_tables_that_grow_with_the_documents_are_never_broadcast(spark, odd_docs, capsys):
+    links = Scratch(spark, "test").keep(spark.range(1, 50).selectExpr("id AS node", "id - 1 AS root"), "links")
+    for table in (covering.near_duplicates(odd_docs, words=4, radius=4), _large_star(links), _small_star(links)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(3).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (5, 5)], "a long, b long")
