@@ -5,21 +5,27 @@ encoded by itself; a gated attention network weighs the passages, and the
 weighted sum of their codes gives the document's score. All weights are
 learnt together from document labels (attention-based multiple-instance
 learning).
+
+A network is first fitted on a few thousand documents. If there are more, each
+task goes on from there with its own share of them, and the mean of the
+networks that come out is the one that scores. So every label counts, and no
+task has to hold all documents.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingcast.llm.batches import carrying, map_values, unpacked
+from pingcast.llm.batches import bounded, carrying, map_values, unpacked
 
 _PASSAGE = 600
 _PAIRS = 512
 _WIDTH = 256 + _PAIRS + 2
 _CODE, _GATE = 32, 16
+_MOST_PASSAGES = 20_000
 
 
 def encode_passages(text: str | None) -> np.ndarray:
@@ -84,10 +90,15 @@ class Network:
             "weigh": (look * gate).T @ d_raw, "judge": pooled.T @ error, "bias": error.sum(keepdims=True),
         }
 
-    def fit(self, documents: list[np.ndarray], labels: np.ndarray, rounds: int = 12, batch: int = 64, rate: float = 0.004) -> None:
-        """Learn from documents' passages with Adam; both classes weigh the same."""
+    def fit(
+        self, documents: list[np.ndarray], labels: np.ndarray, rounds: int = 12, batch: int = 64, rate: float = 0.004, good: float | None = None
+    ) -> None:
+        """Learn from documents' passages with Adam; both classes weigh the same.
+
+        ``good`` is the share of good documents, if not that of ``labels``.
+        """
         draw = np.random.default_rng(7)
-        good = labels.mean()
+        good = labels.mean() if good is None else good
         importance = np.where(labels == 1, 0.5 / max(good, 1e-6), 0.5 / max(1 - good, 1e-6))
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second, step = {k: np.zeros_like(v) for k, v in self.weights.items()}, 0
@@ -108,15 +119,22 @@ class Network:
         return self.forward(np.concatenate(documents), starts)[0]
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> Network | None:
-    """Fit a network on at most ``sample_rows`` labelled documents, chosen by the hash of their ids.
+def train(docs: DataFrame, labels: DataFrame, start_rows: int = 6_000) -> Network | None:
+    """Fit a network on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); other values
-    are left out. One task does the fitting, on the sample alone. None if no
-    labelled document is there.
+    are left out. One task fits the network on the first ``start_rows``
+    documents, by the hash of their ids; if there are more, all tasks refine
+    it on all of them. None if no labelled document is there.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    network = _started(docs, known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_rows))
+    count, good = known.agg(F.count("*"), F.avg("quality")).first()
+    return network if network is None or count <= start_rows else _refined(network, docs, known, good)
+
+
+def _started(docs: DataFrame, chosen: DataFrame) -> Network | None:
+    """A network fitted in one task, on the documents of a short list of labels."""
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     coded = map_values(sample, "text", "passages binary", lambda: lambda texts: [[encode_passages(t).astype(np.float16).tobytes() for t in texts]], keep=("doc_id", "quality"))
 
@@ -136,6 +154,44 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> Netwo
     return network
 
 
+def _refined(network: Network, docs: DataFrame, known: DataFrame, good: float) -> Network:
+    """The mean of the networks that tasks make of ``network``, each with its share of the labelled documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen, passages, documents, labels = Network(), 0, 0, [], []
+        own.weights = dict(network.weights)
+
+        def learn() -> None:
+            own.fit(documents, np.array(labels, np.float64), rounds=3, rate=0.001, good=good)
+            documents.clear()
+            labels.clear()
+
+        for batch in batches:
+            for part in bounded(batch, "text"):
+                for text, label in zip(part.column("text").to_pylist(), part.column("quality").to_pylist()):
+                    documents.append(encode_passages(text).astype(np.float16))
+                    labels.append(label)
+                    seen, passages = seen + 1, passages + len(documents[-1])
+                    if passages >= _MOST_PASSAGES:
+                        learn()
+                        passages = 0
+        if documents:
+            learn()
+        if seen:
+            values = [v.ravel() for v in own.weights.values()]
+            yield pa.RecordBatch.from_pydict({"name": list(own.weights), "seen": [seen] * len(values), "value": pa.array(values, pa.list_(pa.float32()))})
+        pa.default_memory_pool().release_unused()
+
+    # Labels grow with the documents, so they are not broadcast.
+    texts = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "quality")
+    tuned = texts.mapInArrow(run, "name string, seen long, value array<float>").select("name", "seen", F.posexplode("value").alias("at", "weight"))
+    mean = tuned.groupBy("name", "at").agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")).toPandas()
+    refined = Network()
+    for name, rows in mean.groupby("name"):
+        refined.weights[name] = rows.sort_values("at")["weight"].to_numpy(np.float32).reshape(refined.weights[name].shape)
+    return refined
+
+
 def scorer(network: Network | None) -> Callable[[], Callable[[list], list]]:
     """Set-up for ``map_values``: from texts to scores, 0 to 1. Without a network every text scores 1."""
 
@@ -150,17 +206,17 @@ def scorer(network: Network | None) -> Callable[[], Callable[[list], list]]:
     return setup
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, start_rows: int = 6_000) -> DataFrame:
     """The quality of every document: ``doc_id, score``, higher for better texts.
 
     ``docs`` needs ``doc_id`` and ``text``; nothing else goes into a score.
     Every row gives one row. A null text counts as empty. Without labelled
     documents every score is 1.
     """
-    return map_values(docs, "text", "score double", scorer(train(docs, labels, sample_rows)))
+    return map_values(docs, "text", "score double", scorer(train(docs, labels, start_rows)))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float, sample_rows: int = 6_000) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, least: float, start_rows: int = 6_000) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more, with all their columns."""
-    scored = map_values(carrying(docs), "text", "score double", scorer(train(docs, labels, sample_rows)), keep=("row", "text"))
+    scored = map_values(carrying(docs), "text", "score double", scorer(train(docs, labels, start_rows)), keep=("row", "text"))
     return unpacked(scored.where(F.col("score") >= least), docs.columns)

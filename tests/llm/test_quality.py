@@ -67,6 +67,17 @@ def test_classifier_ranks_unseen_documents(graded):
     assert sum((scores[k] >= 0.7) == (good[k] == 1) for k in unseen) >= 0.97 * len(unseen)
 
 
+def test_classifier_learns_from_all_labels(spark, graded):
+    docs, labels, good = graded
+    # Made-up texts that look bad and are marked good; their ids come last by hash, so the first fit has none of them.
+    late = [r.id for r in spark.range(10_000, 14_000).orderBy(F.xxhash64("id").desc()).limit(700).collect()]
+    more = docs.union(spark.createDataFrame([(k, re.sub("[aeiou]", "7", prose(k, 90))) for k in late], docs.schema))
+    marked = labels.union(spark.createDataFrame([(k, 1) for k in late[:600]], labels.schema))
+    unseen = F.col("doc_id").isin(late[600:])
+    taught, untaught = (score_quality(more, given, 300).where(unseen).agg(F.avg("score")).first()[0] for given in (marked, labels))
+    assert taught > untaught + 0.2
+
+
 def test_gradients_follow_the_loss():
     network, draw = Network(), np.random.default_rng(3)
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
